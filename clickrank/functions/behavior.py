@@ -40,10 +40,21 @@ def normalize_text(s: str | None) -> str | None:
     return t.strip().lower()
 
 
-@pandas_udf(StringType())
-def normalized_behavior(values: pd.Series) -> pd.Series:
-    """Vectorized :func:`normalize_text` over an Arrow batch."""
-    return values.map(normalize_text, na_action="ignore")
+def _normalizer_udf():
+    """A pandas UDF applying :func:`normalize_text`; built here so that it ships by value."""
+    zero_width = ZERO_WIDTH
+
+    def norm(s):
+        t = unicodedata.normalize("NFKC", s)
+        for z in zero_width:
+            t = t.replace(z, "")
+        return t.strip().lower()
+
+    @pandas_udf(StringType())
+    def normalized_behavior(values: pd.Series) -> pd.Series:
+        return values.map(norm, na_action="ignore")
+
+    return normalized_behavior
 
 
 def with_lenient_view(events: DataFrame, value: str = PAGE_VIEW, out: str = "is_view") -> DataFrame:
@@ -59,7 +70,7 @@ def with_lenient_view(events: DataFrame, value: str = PAGE_VIEW, out: str = "is_
         events.select("behavior")
         .where(F.col("behavior").isNotNull())
         .distinct()
-        .withColumn(out, normalized_behavior(F.col("behavior")) == F.lit(value))
+        .withColumn(out, _normalizer_udf()(F.col("behavior")) == F.lit(value))
     )
     return events.join(lookup, on="behavior", how="left").withColumn(
         out, F.coalesce(F.col(out), F.lit(False))
