@@ -90,8 +90,14 @@ class TopicSource:
             df = self.read(spark)
         return df.where((F.col("timestamp") >= lo) & (F.col("timestamp") < hi))
 
-    def read_stream(self, spark: SparkSession, max_files_per_trigger: int | None = None) -> DataFrame:
-        """Records as an unbounded stream; progress is kept in the query's checkpoint."""
+    def read_stream(
+        self, spark: SparkSession, max_files_per_trigger: int | None = None, closing_dir: str | None = None
+    ) -> DataFrame:
+        """Records as an unbounded stream; progress is kept in the query's checkpoint.
+
+        ``closing_dir`` names a folder of extra records read as a second
+        stream, where a finite replay appends its closing record.
+        """
         if self.servers:
             return (
                 spark.readStream.format("kafka")
@@ -104,7 +110,11 @@ class TopicSource:
         r = spark.readStream.schema(RECORD_SCHEMA)
         if max_files_per_trigger:
             r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-        return r.parquet(self._path())
+        records = r.parquet(self._path())
+        if closing_dir:
+            spark.createDataFrame([], RECORD_SCHEMA).write.mode("append").parquet(closing_dir)
+            records = records.unionByName(spark.readStream.schema(RECORD_SCHEMA).parquet(closing_dir))
+        return records
 
     def _path(self) -> str:
         if not self.path:
