@@ -324,3 +324,66 @@ def publish_log_files_stream(spark: SparkSession, log_folder: str, sink: TopicSi
     lines = log_lines_stream(spark, log_folder, max_files_per_trigger=max_files_per_trigger)
     records = lines.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
     return run_available(sink.stream_writer(records, checkpoint))
+
+
+LINES_SCHEMA = "line_id bigint, file_name string, line_no int, value string"
+EVENTS_SCHEMA = "user_id bigint, item_id bigint, category_id int, behavior string, ts_s bigint"
+
+
+def incremental_log_load(spark: SparkSession, landing: str, table_dir: str, checkpoint: str,
+                         max_files_per_trigger: int | None = None):
+    """Load newly landed files of log lines into the event table; run it after each arrival.
+
+    The file source records in ``checkpoint`` which files were loaded, so
+    every run loads only files it has not loaded before, and a run stopped
+    part way resumes after its last committed micro-batch.  Each micro-batch
+    overwrites its own ``batch_id`` folder of the event table and of the
+    quarantine, so a replayed batch never duplicates rows.
+    """
+    r = spark.readStream.schema(LINES_SCHEMA)
+    if max_files_per_trigger:
+        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+    lines = r.parquet(landing)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        tagged = ing.tag_lines(batch).withColumn("valid", F.col("is_valid").cast("int"))
+        tagged.where("valid = 1").select("line_id", *EVENT_COLUMNS).write.mode("overwrite").parquet(
+            f"{table_dir}/events/batch_id={batch_id}"
+        )
+        tagged.where("valid = 0").select("line_id", "file_name", "line_no", "value").write.mode(
+            "overwrite"
+        ).parquet(f"{table_dir}/quarantine/batch_id={batch_id}")
+
+    return lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+
+
+def read_loaded_events(spark: SparkSession, table_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{table_dir}/events").drop("batch_id")
+
+
+def window_counts_of_event_files(spark: SparkSession, folder: str, run_dir: str, delay: str = S.DEFAULT_DELAY):
+    """Per-window item view counts over behaviour-event files replayed one file per micro-batch.
+
+    Returns the appended counts and the number of rows the watermark
+    dropped from closed windows (all behaviours).
+    """
+    events = spark.readStream.schema(EVENTS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
+    events = S.with_event_time(events.withColumn("is_real", F.lit(True)), delay)
+    w = (
+        S.item_counts_stream(events).writeStream.format("parquet").option("path", f"{run_dir}/sink")
+        .option("checkpointLocation", f"{run_dir}/checkpoint").outputMode("append")
+    )
+    q = run_available(w)
+    from clickrank.streaming.runner import dropped_by_watermark
+
+    return spark.read.parquet(f"{run_dir}/sink"), dropped_by_watermark(q)
+
+
+def late_views_report(expected: DataFrame, streamed: DataFrame) -> DataFrame:
+    """(window, item) pairs whose streamed count fell short of the full count: views dropped as late."""
+    e = expected.select("window_end_ms", "item_id", F.col("view_count").alias("expected_count"))
+    s = streamed.select("window_end_ms", "item_id", F.col("view_count").alias("counted"))
+    j = e.join(s, ["window_end_ms", "item_id"], "left").fillna(0, ["counted"])
+    return j.withColumn("dropped_views", F.col("expected_count") - F.col("counted")).where(
+        F.col("dropped_views") > 0
+    )
