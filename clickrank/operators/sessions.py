@@ -39,8 +39,10 @@ def assign_sessions(
     starts = chunked.withColumn(
         "_new", F.coalesce((ts - F.lag(ts).over(w_local)) >= F.lit(gap_s), F.lit(True)).cast("int")
     )
+    # A range frame gives rows at equal times the same running sum, so
+    # duplicates never split across segments whatever their order.
     local = starts.withColumn(
-        "_seg", F.sum("_new").over(w_local.rowsBetween(Window.unboundedPreceding, 0))
+        "_seg", F.sum("_new").over(w_local.rangeBetween(Window.unboundedPreceding, 0))
     )
     segments = local.groupBy(user_col, "_chunk", "_seg").agg(
         F.min(ts).alias("_seg_start"), F.max(ts).alias("_seg_end")

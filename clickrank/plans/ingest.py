@@ -244,7 +244,7 @@ WITH behavior AS (
   SELECT (CAST(floor(ts_s / 300.0) AS BIGINT) + i) * 300000 AS window_end_ms, item_id,
          count(*) AS view_count
   FROM behavior, range(1, 13) AS r(i)
-  WHERE behavior = 'pv' AND item_id IS NOT NULL GROUP BY 1, 2
+  WHERE behavior = 'pv' AND item_id IS NOT NULL AND ts_s IS NOT NULL GROUP BY 1, 2
 ), ranked AS (
   SELECT window_end_ms,
          CAST(row_number() OVER (PARTITION BY window_end_ms ORDER BY view_count DESC, item_id) AS INTEGER) AS item_rank,

@@ -273,7 +273,7 @@ WITH o AS (
   FROM behavior_log
 ), s AS (
   SELECT *, sum(new_s) OVER (PARTITION BY user_id ORDER BY ts_s
-                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+                             RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
   FROM o
 )
 SELECT user_id, min(ts_s) AS session_start_s, max(ts_s) AS session_end_s, count(*) AS event_count,
