@@ -26,7 +26,15 @@ ZERO_WIDTH = ("​", "‌", "‍", "⁠", "﻿")
 
 
 def matches(behavior: Column, value: str = PAGE_VIEW) -> Column:
-    """Exact match that is false, not null, for a null behaviour."""
+    """Exact match; null for a null behaviour, which filters and ``count_if`` treat as false.
+
+    Kept a plain comparison so that the optimizer can push it into the scan.
+    """
+    return behavior == F.lit(value)
+
+
+def is_match(behavior: Column, value: str = PAGE_VIEW) -> Column:
+    """Exact match as a boolean that is false, never null, for a null behaviour."""
     return F.coalesce(behavior == F.lit(value), F.lit(False))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrank.functions.behavior import BUY, CART, FAV, PAGE_VIEW, matches
+from clickrank.functions.behavior import BUY, CART, FAV, PAGE_VIEW, is_match, matches
 from clickrank.functions.lines import EVENT_COLUMNS
 from clickrank.functions.windows import tumbling_start_s
 from clickrank.operators.sessions import DEFAULT_CHUNK_S, DEFAULT_GAP_S, assign_sessions
@@ -30,7 +30,7 @@ def run_behavior_values(spark: SparkSession, data_dir: str) -> DataFrame:
         "behavior",
         F.char_length("behavior").cast("int").alias("char_length"),
         "event_count",
-        matches(F.col("behavior")).alias("is_view"),
+        is_match(F.col("behavior")).alias("is_view"),
     )
 
 

@@ -70,7 +70,7 @@ def end_ms(window: str = "window") -> Column:
 
 
 def _counting(events: DataFrame, behavior: str) -> Column:
-    return matches(F.col("behavior"), behavior) & F.col("is_real")
+    return F.coalesce(matches(F.col("behavior"), behavior) & F.col("is_real"), F.lit(False))
 
 
 def window_counts(
