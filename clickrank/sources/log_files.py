@@ -29,9 +29,9 @@ def split_file_lines(files: DataFrame, text_col: str = "value", name_col: str =
 def read_log_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """Every line of the files in ``folder`` matching ``pattern``, with its file and line number."""
     files = (
-        spark.read.option("wholetext", True)
-        .option("pathGlobFilter", pattern)
-        .text(folder)
+        spark.read.option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
+        .text(folder, wholetext=True)
         .select(F.col("_metadata.file_path").alias("file_name"), "value")
     )
     return split_file_lines(files)

@@ -17,6 +17,7 @@ from clickrank.functions.lines import EVENT_COLUMNS
 from clickrank.functions.windows import floor_div
 from clickrank.operators import ingest as ing
 from clickrank.plans.ingest import topic_source
+from clickrank.sources.log_files import split_file_lines
 from clickrank.sources.tables import new_run_dir
 from clickrank.sources.topic import TopicSink, TopicSource
 from clickrank.streaming import hot_items as S
@@ -275,11 +276,20 @@ def run_hot_items_stream_publish(spark: SparkSession, data_dir: str, topic: str
 
 
 def log_lines_stream(spark: SparkSession, folder: str, pattern: str = "*", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of the text files arriving in ``folder`` (subfolders included), split on line feeds only."""
-    r = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", True).option("pathGlobFilter", pattern)
+    """Lines of the text files arriving in ``folder`` (subfolders included), with file and line number.
+
+    Each file is read whole and split on line feeds only, so every line
+    keeps its exact text: a byte-order mark, carriage return or tab stays
+    part of its line (a line reader would drop a leading byte-order mark).
+    """
+    r = (
+        spark.readStream.option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", pattern)
+    )
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.text(folder).select("value", F.col("_metadata.file_path").alias("file_name"))
+    files = r.text(folder, wholetext=True).select(F.col("_metadata.file_path").alias("file_name"), "value")
+    return split_file_lines(files)
 
 
 def hot_items_file_stream_job(spark: SparkSession, log_folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -322,6 +332,8 @@ def publish_log_files_stream(spark: SparkSession, log_folder: str, sink: TopicSi
     restart resumes after the last committed micro-batch.
     """
     lines = log_lines_stream(spark, log_folder, max_files_per_trigger=max_files_per_trigger)
+    # Each file is one row exploded in line order within one task, so the
+    # lines of a file reach the sink in order.
     records = lines.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
     return run_available(sink.stream_writer(records, checkpoint))
 
