@@ -412,3 +412,55 @@ def run_top_items_overall(spark: SparkSession, data_dir: str, k: int = DEFAULT_N
     top = counts.orderBy(F.col("view_count").desc(), F.col("item_id").asc()).limit(k)
     w = Window.orderBy(F.col("view_count").desc(), F.col("item_id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("item_rank"), "item_id", "view_count")
+
+
+# Reference result of rising_items in DuckDB SQL.
+RISING_ITEMS_SQL = """
+WITH panes AS (
+  SELECT CAST(floor(ts_s / 300.0) AS BIGINT) AS pane, item_id, count(*) AS n
+  FROM behavior_log WHERE behavior = 'pv' GROUP BY 1, 2
+), gains AS (
+  SELECT window_end_ms, item_id, sum(d) AS gain, sum(CASE WHEN d > 0 THEN d ELSE 0 END) AS new_views
+  FROM (SELECT (pane + 1) * 300000 AS window_end_ms, item_id, n AS d FROM panes
+        UNION ALL
+        SELECT (pane + 13) * 300000, item_id, -n FROM panes)
+  GROUP BY 1, 2
+), ranked AS (
+  SELECT window_end_ms,
+         CAST(row_number() OVER (PARTITION BY window_end_ms ORDER BY gain DESC, item_id) AS INTEGER) AS item_rank,
+         item_id, gain AS view_gain, new_views
+  FROM gains WHERE gain > 0
+)
+SELECT * FROM ranked WHERE item_rank <= 5
+"""
+
+
+def rising_items(events: DataFrame, n: int = DEFAULT_N) -> DataFrame:
+    """Per sliding hour, the n items whose views grew most over the window 5 minutes earlier.
+
+    Consecutive windows share all but one pane at each end, so an item's
+    gain is its views in the newest pane minus its views in the pane that
+    fell out.  Each pane count is therefore used twice (+ for the window it
+    opens, - for the window it leaves), instead of twelve times.
+    """
+    from clickrank.functions.windows import pane_index
+
+    views = _views(events).select("item_id", "ts_s")
+    panes = views.groupBy(pane_index(F.col("ts_s"), DEFAULT_SLIDE_S).alias("pane"), "item_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    steps = DEFAULT_SIZE_S // DEFAULT_SLIDE_S
+    enter = panes.select(((F.col("pane") + 1) * F.lit(DEFAULT_SLIDE_S * 1000)).alias("window_end_ms"), "item_id", F.col("n").alias("d"))
+    leave = panes.select(((F.col("pane") + 1 + steps) * F.lit(DEFAULT_SLIDE_S * 1000)).alias("window_end_ms"), "item_id", (-F.col("n")).alias("d"))
+    gains = enter.unionByName(leave).groupBy("window_end_ms", "item_id").agg(
+        F.sum("d").cast("long").alias("view_gain"),
+        F.sum(F.greatest(F.col("d"), F.lit(0))).cast("long").alias("new_views"),
+    )
+    ranked = top_n(gains.where(F.col("view_gain") > 0), ["window_end_ms"],
+                   [F.col("view_gain").desc(), F.col("item_id").asc()], n)
+    return ranked.select("window_end_ms", "item_rank", "item_id", "view_gain", "new_views")
+
+
+def run_rising_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rising items of the stored behaviour log."""
+    return rising_items(read_table(spark, data_dir, BEHAVIOR_LOG))

@@ -24,6 +24,7 @@ CASES = [
     (H.run_hot_categories, H.HOT_CATEGORIES_SQL),
     (H.run_hot_items_per_category, H.HOT_ITEMS_PER_CATEGORY_SQL),
     (H.run_top_items_overall, H.TOP_ITEMS_OVERALL_SQL),
+    (H.run_rising_items, H.RISING_ITEMS_SQL),
     (W.run_item_view_counts, W.ITEM_VIEW_COUNTS_SQL),
     (W.run_window_page_views, W.WINDOW_PAGE_VIEWS_SQL),
     (W.run_window_unique_visitors, W.WINDOW_UNIQUE_VISITORS_SQL),

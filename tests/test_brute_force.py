@@ -258,3 +258,15 @@ def test_param_checks_come_before_reading(spark):
         H.run_hot_items_param(spark, "/nonexistent", size_s=300, slide_s=600)
     with pytest.raises(ValueError):
         H.run_hot_items_param(spark, "/nonexistent", n=0)
+
+
+def test_rising_items_gain_is_the_difference_of_window_counts(spark, odd):
+    counts = _exact_counts(spark, odd)
+    gains = defaultdict(list)
+    for (w, item), c in counts.items():
+        g = c - counts.get((w - 300_000, item), 0)
+        if g > 0:
+            gains[w].append((-g, item))
+    expected = {(w, k + 1, item, -ng) for w, lst in gains.items() for k, (ng, item) in enumerate(sorted(lst)[:5])}
+    got = {tuple(r)[:4] for r in H.run_rising_items(spark, odd).collect()}
+    assert got == expected
