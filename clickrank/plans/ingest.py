@@ -129,9 +129,30 @@ def topic_source(data_dir: str) -> TopicSource:
     return stored_topic(table_path(data_dir, TOPIC_RECORDS))
 
 
+def ingest_records(spark: SparkSession, records: DataFrame, out_dir: str) -> DataFrame:
+    """Decode and parse records once; rejects go to ``out_dir/quarantine``.
+
+    The tagged records are written once and both outputs are read from that
+    write. Returns the events (topic, partition, offset and the five event
+    columns); the quarantine keeps topic, partition, offset and the raw
+    value bytes.
+    """
+    tagged = ing.tag_records(records).withColumn("valid", F.col("is_valid").cast("int"))
+    keep = [*ing.TOPIC_KEY, "value", *EVENT_COLUMNS, "valid"]
+    out = tagged.select(*keep)
+    out.write.mode("overwrite").partitionBy("valid").parquet(f"{out_dir}/tagged")
+    # The schema is given so that an input without rows still reads back.
+    t = spark.read.schema(out.schema).parquet(f"{out_dir}/tagged")
+    t.where(F.col("valid") == 0).select(*ing.TOPIC_KEY, "value").write.mode("overwrite").parquet(
+        f"{out_dir}/quarantine"
+    )
+    return t.where(F.col("valid") == 1).select(*ing.TOPIC_KEY, *EVENT_COLUMNS)
+
+
 def run_topic_payload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed events of every valid topic record, keyed by topic, partition and offset."""
-    return ing.parse_records(topic_source(data_dir).read(spark))
+    """Typed events of every valid topic record; malformed records go to a quarantine table."""
+    records = topic_source(data_dir).read(spark)
+    return ingest_records(spark, records, new_run_dir(spark, "topic_payload_ingest"))
 
 
 def run_malformed_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,8 +218,12 @@ def run_hot_items_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_hot_items_topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hot items over the topic's whole retained history, read as a bounded batch."""
-    return hot_items(ing.parse_records(topic_source(data_dir).read(spark)))
+    """Hot items over the topic's whole retained history, read as a bounded batch.
+
+    Malformed records are set aside in a quarantine table of the run.
+    """
+    run = new_run_dir(spark, "hot_items_topic_replay")
+    return hot_items(ingest_records(spark, topic_source(data_dir).read(spark), run))
 
 
 # Default send-time range of the topic reprocessing job: three days of the log.
@@ -211,7 +236,8 @@ def run_hot_items_topic_time_range(
 ) -> DataFrame:
     """Hot items of the records sent in ``[from_ts, to_ts)``; windows follow event time."""
     records = topic_source(data_dir).read_sent_between(spark, from_ts, to_ts)
-    return hot_items(ing.parse_records(records))
+    run = new_run_dir(spark, "hot_items_topic_time_range")
+    return hot_items(ingest_records(spark, records, run))
 
 
 def events_as_behavior(events: DataFrame) -> DataFrame:

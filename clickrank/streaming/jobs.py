@@ -61,8 +61,23 @@ class TopicStreamRun:
         )
         return w.partitionBy(*partition_by) if partition_by else w
 
-    def run(self, writer, close: bool = True):
-        """Run to the end of the input; with ``close``, then close every window."""
+    def quarantine_writer(self):
+        """A query that appends malformed records, with their raw bytes, to ``dir/quarantine``."""
+        bad = ing.malformed_records(self.source.read_stream(self.spark, self.max_files))
+        return (
+            bad.writeStream.format("parquet")
+            .option("path", f"{self.dir}/quarantine")
+            .option("checkpointLocation", f"{self.dir}/checkpoint-quarantine")
+        )
+
+    def run(self, writer, close: bool = True, quarantine: bool = True):
+        """Run to the end of the input; with ``close``, then close every window.
+
+        With ``quarantine``, a companion query first sets the malformed
+        records of the same input aside, each once.
+        """
+        if quarantine:
+            run_available(self.quarantine_writer())
         q = run_available(writer)
         if close:
             write_closing_record(self.spark, self.closing)
@@ -388,7 +403,12 @@ def window_counts_of_event_files(spark: SparkSession, folder: str, run_dir: str,
     q = run_available(w)
     from clickrank.streaming.runner import dropped_by_watermark
 
-    return spark.read.parquet(f"{run_dir}/sink"), dropped_by_watermark(q)
+    dropped = dropped_by_watermark(q)
+    # Report the late rows the watermark dropped from closed windows.
+    spark.createDataFrame([(dropped,)], "dropped_rows long").write.mode("overwrite").parquet(
+        f"{run_dir}/dropped"
+    )
+    return spark.read.parquet(f"{run_dir}/sink"), dropped
 
 
 def late_views_report(expected: DataFrame, streamed: DataFrame) -> DataFrame:
