@@ -7,7 +7,7 @@ import pytest
 from clickrank.plans import hot_items as H
 from clickrank.plans import ingest as I
 from clickrank.plans import profiles as P
-from clickrank.plans import sql_form, topic_stats, window_stats as W
+from clickrank.plans import sql_form, topic_stats, traffic, window_stats as W
 
 CASES = [
     (H.run_hot_items, H.HOT_ITEMS_SQL),
@@ -44,6 +44,7 @@ CASES = [
     (P.run_repeated_log_lines, P.REPEATED_LOG_LINES_SQL),
     (P.run_user_sessions, P.USER_SESSIONS_SQL),
     (topic_stats.run_topic_offset_ranges, topic_stats.TOPIC_OFFSET_RANGES_SQL),
+    (traffic.run_network_flow_stats, traffic.NETWORK_FLOW_STATS_SQL),
 ]
 
 
