@@ -5,6 +5,12 @@ window), with partial aggregation before the shuffle, and only then expands
 each (pane, key) count into the windows that hold the pane and sums.  A hot
 key is thus combined map-side; the expansion multiplies pane counts, not
 events.
+
+Pane counts are then placed by key alone, so expansion and window sums run
+in the task that holds the key's panes, with no second shuffle of the
+expanded rows (which are one per window a pane lies in, 12 for the default
+windows).  A key has at most one row per pane of the time span, so even the
+hottest key brings a bounded number of rows to its task.
 """
 
 from __future__ import annotations
@@ -60,6 +66,8 @@ def sliding_counts(
     check_window(size_s, slide_s)
     g = pane_length(size_s, slide_s)
     panes = pane_counts(rows, keys, g, ts_col)
+    if keys:
+        panes = panes.repartition(*keys)
     return (
         expand_panes_to_windows(panes, size_s, slide_s, g)
         .groupBy("window_end_ms", *keys)
