@@ -10,7 +10,10 @@ Pane counts are then placed by key alone, so expansion and window sums run
 in the task that holds the key's panes, with no second shuffle of the
 expanded rows (which are one per window a pane lies in, 12 for the default
 windows).  A key has at most one row per pane of the time span, so even the
-hottest key brings a bounded number of rows to its task.
+hottest key brings a bounded number of rows to its task.  The placement uses
+the session's shuffle partition count explicitly: pane counts are small next
+to the rows they expand into, and sizing the tasks by the pane bytes, as
+adaptive coalescing would, leaves too few tasks for the expanded work.
 """
 
 from __future__ import annotations
@@ -67,7 +70,8 @@ def sliding_counts(
     g = pane_length(size_s, slide_s)
     panes = pane_counts(rows, keys, g, ts_col)
     if keys:
-        panes = panes.repartition(*keys)
+        parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        panes = panes.repartition(parts, *keys)
     return (
         expand_panes_to_windows(panes, size_s, slide_s, g)
         .groupBy("window_end_ms", *keys)
