@@ -9,11 +9,15 @@
    registers of a band fall into one bucket, and buckets that share a class
    join to a cluster.  Every class of a bucket is tied to its smallest one
    only, so a bucket makes as many rows as it has classes.
-3. Within a cluster, the likelihood of the registers of two classes, given
-   both set sizes, rules out pairs that are far from similar.  The others are
-   confirmed on their full shingle sets.  A pair already connected is not
-   compared again: only the links that hold a group together leave the task.
-   Large clusters are cut into tiles, and each task compares two tiles.
+3. Classes of a cluster are compared in one task.  The likelihood of the
+   registers of two classes, given both set sizes, rules out pairs that are far
+   from similar.  The others are confirmed on their full shingle sets.  A pair
+   already connected is not compared again: only the links that hold a group
+   together leave the task.
+4. A cluster too large for a task is cut into tiles, each with the cluster's
+   smallest class, so that copies of one text connect in a single pass however
+   many they are.  Buckets that still hold unconnected classes are then
+   searched: the classes outside a bucket's largest group meet all the others.
 
 At similarity 0.75 a pair misses all bands with probability 1e-6; pairs that
 meet through others in their cluster are compared as well.
@@ -24,8 +28,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,7 +112,7 @@ def _plausible(own: np.ndarray, others: np.ndarray, n_own: int, n_others: np.nda
 
 
 def _links(groups: Iterator[pa.Table], size: int, share: tuple[int, int]) -> Iterator[tuple[list, list]]:
-    """The links that connect the similar classes of each pair of tiles."""
+    """The links that connect the similar classes of each pair of tiles; classes of equal label are connected."""
     up, down = share
     for group in groups:
         ids, tile, crossing = group.column("id"), group.column("tile").to_numpy(), group.column("left")[0] != group.column("right")[0]
@@ -118,7 +123,7 @@ def _links(groups: Iterator[pa.Table], size: int, share: tuple[int, int]) -> Ite
         ends = np.cumsum(lengths)
         marks = np.stack([registers(s) for s in sets])
         distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
-        label = np.arange(len(sets))
+        label = pd.factorize(group.column("label").to_pandas())[0]
         seen = np.zeros(len(distinct), dtype=bool)
         a, b = [], []
         for i in range(len(sets) - 1):
@@ -142,6 +147,40 @@ def _links(groups: Iterator[pa.Table], size: int, share: tuple[int, int]) -> Ite
             yield a, b
 
 
+def _tiles(classes: Column, shingles: Column) -> Column:
+    return F.ceil(F.greatest(classes / TILE_CLASSES, shingles / TILE_SHINGLES)).cast("int")
+
+
+def _unconnected(members: DataFrame) -> DataFrame:
+    """Place the classes of buckets with more than one label so that different labels meet.
+
+    ``members`` has ``key``, ``id``, ``n_shingles`` and ``label``.  Of buckets with the same classes, one is searched.
+    """
+    by_label = members.groupBy("key", "label").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("s"), F.bit_xor(F.xxhash64("id")).alias("ids"), F.min("id").alias("first")
+    )
+    most = F.max(F.struct("n", "s", "label"))
+    buckets = by_label.groupBy("key").agg(
+        most.alias("most"), F.sum("n").alias("n"), F.sum("s").alias("s"), F.bit_xor("ids").alias("ids"), F.min("first").alias("first"), F.count(F.lit(1)).alias("labels")
+    )
+    buckets = buckets.where("labels > 1").groupBy("n", "s", "ids", "first").agg(F.min(F.struct("key", "most")).alias("b")).select("b.*", "n", "s")
+    whole = _tiles(F.col("n"), F.col("s")) == 1
+    buckets = buckets.select(
+        "key",
+        F.col("most.label").alias("main"),
+        F.when(whole, 1).otherwise(_tiles(F.col("n") - F.col("most.n"), F.col("s") - F.col("most.s"))).alias("rest_tiles"),
+        F.when(whole, 0).otherwise(_tiles(F.col("most.n"), F.col("most.s"))).alias("main_tiles"),
+    )
+    in_main = (F.col("label") == F.col("main")) & (F.col("main_tiles") > 0)
+    spot = F.xxhash64("id")
+    return (
+        members.join(buckets, "key")
+        .withColumn("tile", F.when(in_main, F.col("rest_tiles") + F.pmod(spot, F.greatest("main_tiles", F.lit(1)))).otherwise(F.pmod(spot, "rest_tiles")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("rest_tiles") + F.when(in_main, 0).otherwise(F.col("main_tiles")) - 1)))
+        .select(F.col("key").alias("group"), F.least("tile", "other").alias("left"), F.greatest("tile", "other").alias("right"), "tile", "id", "label")
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     id: str = "doc_id",
@@ -174,23 +213,30 @@ def near_duplicates(
     shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     clusters = stored(components(keys.join(shared.select("key", "first"), "key").select("id", "first")), "clusters")
 
-    sized = clusters.join(classes.select(F.col("id").alias("node"), "n_shingles"), "node")
-    tiles = F.ceil(F.greatest(F.count(F.lit(1)) / TILE_CLASSES, F.sum("n_shingles") / TILE_SHINGLES)).cast("int")
-    placed = (
-        clusters.join(sized.groupBy("component").agg(tiles.alias("tiles")), "component")
-        .withColumn("tile", F.pmod(F.xxhash64("node"), "tiles").cast("int"))
-        .join(docs.where("id is not null"), F.col("node") == F.col("id"))
-        .select("component", "id", "tile", "text", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
-        .select("component", F.least("tile", "other").alias("left"), F.greatest("tile", "other").alias("right"), "id", "tile", "text")
-    )
-    group = ["component", "left", "right"]
+    texts = docs.where("id is not null")
+    group = ["group", "left", "right"]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b in _links(sorted_groups(batches, group), size, similarity):
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    schema = T.StructType([T.StructField("a", id_type), T.StructField("b", id_type)])
-    links = placed.repartition(*group).sortWithinPartitions(*group).mapInArrow(find, schema)
+    def compared(placed: DataFrame) -> DataFrame:
+        schema = T.StructType([T.StructField("a", id_type), T.StructField("b", id_type)])
+        return stored(placed.join(texts, "id").repartition(*group).sortWithinPartitions(*group).mapInArrow(find, schema), "links")
+
+    members = clusters.withColumnRenamed("node", "id").join(classes.select("id", "n_shingles"), "id")
+    tiles = stored(members.groupBy("component").agg(_tiles(F.count(F.lit(1)), F.sum("n_shingles")).alias("tiles")), "tiles")
+    own_tile = F.array(F.pmod(F.xxhash64("id"), "tiles").cast("int"))
+    in_tiles = members.join(tiles, "component").withColumn(
+        "tile", F.explode(F.when(F.col("id") == F.col("component"), F.sequence(F.lit(0), F.col("tiles") - 1)).otherwise(own_tile))
+    )
+    links = compared(in_tiles.select(F.col("component").alias("group"), F.col("tile").alias("left"), F.col("tile").alias("right"), "tile", "id", F.col("id").alias("label")))
+    large = tiles.where("tiles > 1")
+    if not large.isEmpty():
+        inside = members.join(large, "component").select("id", "n_shingles")
+        known = components(links).select(F.col("node").alias("id"), F.col("component").alias("label"))
+        inside = stored(inside.join(known, "id", "left").withColumn("label", F.coalesce("label", "id")), "labelled")
+        links = links.unionByName(compared(_unconnected(keys.join(inside, "id"))))
     grouped = (
         classes.join(components(links), F.col("id") == F.col("node"), "left")
         .where("copies > 1 or component is not null")
