@@ -67,10 +67,20 @@ def sliding_counts(
 ) -> DataFrame:
     """Rows per (window_end_ms, keys) over sliding windows, by pane pre-aggregation."""
     check_window(size_s, slide_s)
+    return sum_panes(pane_counts(rows, keys, pane_length(size_s, slide_s), ts_col), keys, size_s, slide_s, count_col)
+
+
+def sum_panes(
+    panes: DataFrame,
+    keys: list[str],
+    size_s: int = DEFAULT_SIZE_S,
+    slide_s: int = DEFAULT_SLIDE_S,
+    count_col: str = "view_count",
+) -> DataFrame:
+    """Counts per (window_end_ms, keys) from counts ``n`` per (pane, keys)."""
     g = pane_length(size_s, slide_s)
-    panes = pane_counts(rows, keys, g, ts_col)
     if keys:
-        parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        parts = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         panes = panes.repartition(parts, *keys)
     return (
         expand_panes_to_windows(panes, size_s, slide_s, g)

@@ -37,7 +37,7 @@ def assign_sessions(
     chunked = rows.withColumn("_chunk", floor_div(ts, chunk_s))
     w_local = Window.partitionBy(user_col, "_chunk").orderBy(ts)
     starts = chunked.withColumn(
-        "_new", F.coalesce((ts - F.lag(ts).over(w_local)) >= F.lit(gap_s), F.lit(True)).cast("int")
+        "_new", F.coalesce(F.try_subtract(ts, F.lag(ts).over(w_local)) >= F.lit(gap_s), F.lit(True)).cast("int")
     )
     # A range frame gives rows at equal times the same running sum, so
     # duplicates never split across segments whatever their order.
@@ -50,7 +50,7 @@ def assign_sessions(
     w_user = Window.partitionBy(user_col).orderBy("_seg_start", "_chunk", "_seg")
     prev_end = F.max("_seg_end").over(w_user.rowsBetween(Window.unboundedPreceding, -1))
     segments = segments.withColumn(
-        "_opens", F.coalesce((F.col("_seg_start") - prev_end) >= F.lit(gap_s), F.lit(True))
+        "_opens", F.coalesce(F.try_subtract(F.col("_seg_start"), prev_end) >= F.lit(gap_s), F.lit(True))
     ).withColumn(
         "session_start_s",
         F.max(F.when(F.col("_opens"), F.col("_seg_start"))).over(

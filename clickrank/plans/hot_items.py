@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clickrank.functions.behavior import PAGE_VIEW, matches
 from clickrank.functions.windows import DEFAULT_SIZE_S, DEFAULT_SLIDE_S, check_window
-from clickrank.operators.counts import sliding_counts
+from clickrank.operators.counts import pane_counts, sliding_counts, sum_panes
 from clickrank.operators.ranking import top_n
 from clickrank.sources.tables import BEHAVIOR_LOG, new_run_dir, read_table, write_and_read
 
@@ -263,8 +263,10 @@ def run_hot_items_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     from clickrank.functions.behavior import with_lenient_view
 
     events = read_table(spark, data_dir, BEHAVIOR_LOG)
-    views = with_lenient_view(events.select("item_id", "ts_s", "behavior")).where("is_view")
-    counts = sliding_counts(views.select("item_id", "ts_s"), ["item_id"])
+    # Most rows share one behaviour, so they are counted before the join on it.
+    spelled = pane_counts(events, ["item_id", "behavior"], DEFAULT_SLIDE_S)
+    panes = with_lenient_view(spelled).where("is_view").groupBy("pane", "item_id").agg(F.sum("n").alias("n"))
+    counts = sum_panes(panes, ["item_id"])
     return _rank_items(counts).select(*HOT_ITEMS_COLUMNS)
 
 

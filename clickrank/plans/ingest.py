@@ -70,8 +70,11 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFra
     write, so the input is scanned and parsed a single time.
     """
     tagged = ing.tag_lines(lines).withColumn("valid", F.col("is_valid").cast("int")).drop("is_valid")
+    # Only rejects need their text again.
+    tagged = tagged.withColumn("value", F.when(F.col("valid") == 0, F.col("value")))
     tagged.write.mode("overwrite").partitionBy("valid").parquet(f"{out_dir}/tagged")
-    t = spark.read.parquet(f"{out_dir}/tagged")
+    # The schema is given so that an input without rows still reads back.
+    t = spark.read.schema(tagged.schema).parquet(f"{out_dir}/tagged")
     t.where(F.col("valid") == 0).select("line_id", "file_name", "line_no", "value").write.mode(
         "overwrite"
     ).parquet(f"{out_dir}/quarantine")
@@ -180,8 +183,9 @@ def run_behavior_log_store(spark: SparkSession, data_dir: str) -> DataFrame:
     tagged = tagged.withColumn(
         "event_date", F.when(F.col("_store") == 1, F.date_from_unix_date(floor_div(F.col("ts_s"), 86400).cast("int")))
     )
+    tagged = tagged.withColumn("value", F.when(F.col("_store") == 0, F.col("value")))
     tagged.write.mode("overwrite").partitionBy("_store").parquet(f"{run}/tagged")
-    t = spark.read.parquet(f"{run}/tagged")
+    t = spark.read.schema(tagged.schema).parquet(f"{run}/tagged")
     t.where(F.col("_store") == 0).select("line_id", "file_name", "line_no", "value").write.mode(
         "overwrite"
     ).parquet(f"{run}/quarantine")
@@ -189,7 +193,7 @@ def run_behavior_log_store(spark: SparkSession, data_dir: str) -> DataFrame:
     stored.sortWithinPartitions("event_date").write.mode("overwrite").partitionBy("event_date").parquet(
         f"{run}/events"
     )
-    return spark.read.parquet(f"{run}/events").select(*LINE_EVENT_COLUMNS, "event_date")
+    return spark.read.schema(stored.schema).parquet(f"{run}/events").select(*LINE_EVENT_COLUMNS, "event_date")
 
 
 def run_behavior_log_to_lines(spark: SparkSession, data_dir: str) -> DataFrame:

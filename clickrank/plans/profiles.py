@@ -67,7 +67,7 @@ def run_item_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("ts_s").alias("hi"),
     )
     known = F.col("category_id").isNotNull()
-    pick = F.when(known, F.struct(F.col("n"), (-F.col("category_id")).alias("neg")))
+    pick = F.when(known, F.struct(F.col("n"), (-F.col("category_id").cast("long")).alias("neg")))
     return per_cat.groupBy("item_id").agg(
         F.max_by(F.when(known, F.col("category_id")), pick).alias("category_id"),
         F.count("category_id").cast("int").alias("category_count"),

@@ -68,12 +68,12 @@ class TopicSource:
         return spark.read.schema(RECORD_SCHEMA).parquet(self._path())
 
     def read_sent_between(self, spark: SparkSession, from_ts: str, to_ts: str) -> DataFrame:
-        """Records whose send time t has ``from_ts <= t < to_ts``.
+        """Records whose send time t has ``from_ts <= t < to_ts``, both in UTC.
 
         From Kafka only the offsets of that time range are fetched; from a
         stored copy the range is a filter pushed to the Parquet scan.
         """
-        lo, hi = F.to_timestamp(F.lit(from_ts)), F.to_timestamp(F.lit(to_ts))
+        lo, hi = F.to_timestamp(F.lit(f"{from_ts}+00:00")), F.to_timestamp(F.lit(f"{to_ts}+00:00"))
         if self.servers:
             start_ms = spark.range(1).select(F.unix_millis(lo)).first()[0]
             end_ms = spark.range(1).select(F.unix_millis(hi)).first()[0]
@@ -99,18 +99,20 @@ class TopicSource:
         stream, where a finite replay appends its closing record.
         """
         if self.servers:
-            return (
+            records = (
                 spark.readStream.format("kafka")
                 .option("kafka.bootstrap.servers", self.servers)
                 .option("subscribe", self.topic)
                 .option("startingOffsets", "earliest")
                 .options(**self.options)
                 .load()
+                .select(*RECORD_SCHEMA.names)
             )
-        r = spark.readStream.schema(RECORD_SCHEMA)
-        if max_files_per_trigger:
-            r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-        records = r.parquet(self._path())
+        else:
+            r = spark.readStream.schema(RECORD_SCHEMA)
+            if max_files_per_trigger:
+                r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+            records = r.parquet(self._path())
         if closing_dir:
             spark.createDataFrame([], RECORD_SCHEMA).write.mode("append").parquet(closing_dir)
             records = records.unionByName(spark.readStream.schema(RECORD_SCHEMA).parquet(closing_dir))

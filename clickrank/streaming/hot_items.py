@@ -6,8 +6,8 @@ mode):
 
 1. count views per (window, item);
 2. per (window, hash bucket of item), keep the bucket's top N as a sorted
-   array, so no task ever holds a whole window's catalogue;
-3. per window, merge the bucket arrays and keep the top N.
+   array, and merge these arrays in fewer buckets in the same way;
+3. per window, merge the last arrays and keep the top N.
 
 Every behaviour moves the watermark: rows are not filtered before the
 watermark (the optimizer would push such a filter below it).  Instead,
@@ -26,47 +26,52 @@ from clickrank.functions.report import report_text
 from clickrank.operators import ingest as ing
 from clickrank.streaming.runner import is_real
 
-DEFAULT_DELAY = "0 seconds"
-DEFAULT_BUCKETS = 16
+# Items are ranked in so many groups, then in fewer, then all together, so that
+# no row of state holds a window's whole catalogue.
+DEFAULT_BUCKETS = (4096, 64)
 
-# Stream event time is the event's epoch second plus this shift.  A stream's
-# watermark starts at the epoch, so without the shift windows ending before
-# 1970 would count as late from the first batch.  The shift is a whole number
-# of days, so windows keep their epoch alignment for any slide dividing a day.
-TIME_SHIFT_S = 86_400 * 1_000_000
-# Event times a stream can place: shifted, they must stay inside the range of
-# microsecond timestamps with room for a window.  Others are set aside.
-MIN_STREAM_TS_S = -TIME_SHIFT_S
-MAX_STREAM_TS_S = 9_100_000_000_000 - TIME_SHIFT_S
+# Stream event time runs on a scale of one millisecond per second, so that
+# times sent in milliseconds or microseconds by mistake still have a place in
+# the range of timestamps.  It is shifted by a whole number of days: a stream's
+# watermark starts at the epoch, and without the shift windows that end before
+# 1970 would count as late from the first batch.
+TIME_SHIFT_S = 86_400 * 40_000_000_000
+# Event times a stream can place; records with others go to the quarantine.
+MIN_STREAM_TS_S = -TIME_SHIFT_S + 86_400 * 366
+MAX_STREAM_TS_S = 5_700_000_000_000_000
 
 
 def _interval(seconds: int) -> str:
-    return f"{int(seconds)} seconds"
+    return f"{int(seconds)} milliseconds"
 
 
-def stream_events(records: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+def placeable(ts: Column) -> Column:
+    """Whether a stream can place an event time."""
+    return F.coalesce((ts >= F.lit(MIN_STREAM_TS_S)) & (ts < F.lit(MAX_STREAM_TS_S)), F.lit(False))
+
+
+def stream_events(records: DataFrame, delay_s: int = 0) -> DataFrame:
     """Valid topic records as events with ``event_time``, ``is_real`` and a watermark."""
     tagged = ing.tag_records(is_real(records))
     events = tagged.where("is_valid").select(
         "topic", "partition", "offset", "timestamp", "value", *ing.EVENT_COLUMNS, "is_real"
     )
-    return with_event_time(events, delay)
+    return with_event_time(events, delay_s)
 
 
-def with_event_time(events: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Add the shifted ``event_time`` and the watermark; times a stream cannot place are dropped."""
+def with_event_time(events: DataFrame, delay_s: int = 0) -> DataFrame:
+    """Add ``event_time`` and the watermark; events that a stream cannot place are left to the quarantine."""
     ts = F.col("ts_s")
-    placeable = (ts >= F.lit(MIN_STREAM_TS_S)) & (ts < F.lit(MAX_STREAM_TS_S))
     return (
-        events.where(placeable)
-        .withColumn("event_time", F.timestamp_seconds(ts + F.lit(TIME_SHIFT_S)))
-        .withWatermark("event_time", delay)
+        events.where(placeable(ts) | ~F.col("is_real"))
+        .withColumn("event_time", F.timestamp_millis(ts + F.lit(TIME_SHIFT_S)))
+        .withWatermark("event_time", _interval(delay_s))
     )
 
 
 def end_ms(window: str = "window") -> Column:
-    """Epoch milliseconds of a window's end, undoing the event-time shift."""
-    return F.unix_millis(F.col(f"{window}.end")) - F.lit(TIME_SHIFT_S * 1000)
+    """Epoch milliseconds of a window's end, undoing the scale and shift of event time."""
+    return (F.unix_millis(F.col(f"{window}.end")) - F.lit(TIME_SHIFT_S)) * F.lit(1000)
 
 
 def _counting(events: DataFrame, behavior: str) -> Column:
@@ -89,15 +94,18 @@ def window_counts(
     return counts.where(F.col("view_count") > 0)
 
 
-def top_arrays(counts: DataFrame, n: int = 5, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """(window, top) with ``top`` the window's first n of (-view_count, item_id), sorted."""
+def top_arrays(counts: DataFrame, n: int = 5, buckets: tuple[int, ...] = DEFAULT_BUCKETS) -> DataFrame:
+    """(window, top) with ``top`` the window's first n of (-view_count, item_id), sorted.
+
+    Each number of ``buckets`` must divide the one before it.  A row of state
+    holds the items of one first bucket, or n items of each bucket below it.
+    """
     pair = F.struct((-F.col("view_count")).alias("neg_count"), F.col("item_id").alias("item_id"))
-    per_bucket = counts.groupBy(
-        "window", F.pmod(F.xxhash64("item_id"), F.lit(buckets)).alias("bucket")
-    ).agg(F.slice(F.sort_array(F.collect_list(pair)), 1, n).alias("top"))
-    return per_bucket.groupBy("window").agg(
-        F.slice(F.sort_array(F.flatten(F.collect_list("top"))), 1, n).alias("top")
-    )
+    tops = counts.select("window", F.array(pair).alias("top"), F.pmod(F.xxhash64("item_id"), F.lit(buckets[0])).alias("bucket"))
+    best = F.slice(F.sort_array(F.flatten(F.collect_list("top"))), 1, n).alias("top")
+    for number in buckets:
+        tops = tops.groupBy("window", F.pmod("bucket", F.lit(number)).alias("bucket")).agg(best)
+    return tops.groupBy("window").agg(best)
 
 
 def explode_ranked(tops: DataFrame) -> DataFrame:
@@ -115,13 +123,13 @@ def explode_ranked(tops: DataFrame) -> DataFrame:
 
 def hot_items_stream(
     events: DataFrame, behavior: str = PAGE_VIEW, size_s: int = 3600, slide_s: int = 300,
-    n: int = 5, buckets: int = DEFAULT_BUCKETS,
+    n: int = 5, buckets: tuple[int, ...] = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Top n items per sliding window, each window appended once when it closes."""
     return explode_ranked(top_arrays(window_counts(events, behavior, size_s, slide_s), n, buckets))
 
 
-def report_stream(events: DataFrame, n: int = 5, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def report_stream(events: DataFrame, n: int = 5, buckets: tuple[int, ...] = DEFAULT_BUCKETS) -> DataFrame:
     """(window_end_ms, report): the printed text of each window, once when it closes."""
     tops = top_arrays(window_counts(events), n, buckets)
     ranked = F.transform(

@@ -11,18 +11,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from clickrank.functions.behavior import matches
 from clickrank.functions.lines import EVENT_COLUMNS
 from clickrank.functions.windows import floor_div
 from clickrank.operators import ingest as ing
+from clickrank.plans.hot_items import item_view_counts
 from clickrank.plans.ingest import topic_source
 from clickrank.sources.log_files import split_file_lines
-from clickrank.sources.tables import new_run_dir
+from clickrank.plans.results import window_day
+from clickrank.sources.tables import new_run_dir, write_and_read
 from clickrank.sources.topic import TopicSink, TopicSource
 from clickrank.streaming import hot_items as S
 from clickrank.streaming.runner import (
-    END_OF_INPUT_S,
     is_real,
     run_available,
     write_closing_line,
@@ -49,8 +51,8 @@ class TopicStreamRun:
     def records(self) -> DataFrame:
         return self.source.read_stream(self.spark, self.max_files, closing_dir=self.closing)
 
-    def events(self, delay: str = S.DEFAULT_DELAY) -> DataFrame:
-        return S.stream_events(self.records(), delay)
+    def events(self, delay_s: int = 0) -> DataFrame:
+        return S.stream_events(self.records(), delay_s)
 
     def parquet_writer(self, df: DataFrame, mode: str = "append", partition_by: list[str] | None = None):
         w = (
@@ -62,8 +64,12 @@ class TopicStreamRun:
         return w.partitionBy(*partition_by) if partition_by else w
 
     def quarantine_writer(self):
-        """A query that appends malformed records, with their raw bytes, to ``dir/quarantine``."""
-        bad = ing.malformed_records(self.source.read_stream(self.spark, self.max_files))
+        """A query that appends records a stream cannot use, with their raw bytes, to ``dir/quarantine``.
+
+        These are malformed, or their event time lies beyond what timestamps can hold.
+        """
+        tagged = ing.tag_records(self.source.read_stream(self.spark, self.max_files))
+        bad = tagged.where(~F.col("is_valid") | ~S.placeable(F.col("ts_s"))).select(*ing.TOPIC_KEY, "value")
         return (
             bad.writeStream.format("parquet")
             .option("path", f"{self.dir}/quarantine")
@@ -89,14 +95,29 @@ class TopicStreamRun:
 
 
 def hot_items_stream_job(spark: SparkSession, source: TopicSource, close: bool = True,
-                         delay: str = S.DEFAULT_DELAY, name: str = "hot_items_stream",
+                         delay_s: int = 0, name: str = "hot_items_stream",
                          max_files_per_trigger: int | None = None) -> TopicStreamRun:
     """Run streaming hot items over ``source``; returns the run (sink, checkpoint)."""
     r = TopicStreamRun(spark, name, source, max_files_per_trigger)
-    r.run(r.parquet_writer(S.hot_items_stream(r.events(delay))), close=close)
+    r.run(r.parquet_writer(S.hot_items_stream(r.events(delay_s))), close=close)
     return r
 
 
+def start_hot_items(spark: SparkSession, source: TopicSource, checkpoint: str, folder: str | None = None,
+                    every: str = "1 minute", delay_s: int = 0, n: int = 5) -> StreamingQuery:
+    """Start the streaming report and leave it running; returns the query, which ``stop()`` ends.
+
+    Each window's report is appended to the Parquet table ``folder`` once the
+    window closes or, without a folder, printed on the console.  Started again
+    with the same ``checkpoint``, the query goes on where it stopped.
+    """
+    reports = S.report_stream(S.stream_events(source.read_stream(spark), delay_s), n)
+    writer = reports.writeStream.option("checkpointLocation", checkpoint).trigger(processingTime=every)
+    if folder is None:
+        return writer.format("console").option("truncate", "false").start()
+    return writer.format("parquet").option("path", folder).start()
+
+
 def run_hot_items_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main streaming job: top 5 per sliding hour, each window emitted once when it closes."""
     return hot_items_stream_job(spark, topic_source(data_dir)).result()
@@ -105,7 +126,7 @@ def run_hot_items_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_hot_items_stream_closed(spark: SparkSession, data_dir: str, delay_s: int = 0) -> DataFrame:
     """Streaming hot items with no end-of-input closing: only windows event time has closed."""
     r = hot_items_stream_job(
-        spark, topic_source(data_dir), close=False, delay=f"{int(delay_s)} seconds", name="hot_items_stream_closed"
+        spark, topic_source(data_dir), close=False, delay_s=delay_s, name="hot_items_stream_closed"
     )
     return r.result()
 
@@ -127,28 +148,32 @@ def run_item_view_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame
 def run_window_unique_visitors_stream(spark: SparkSession, data_dir: str, delay_s: int = 0) -> DataFrame:
     """Distinct page-viewing users per sliding hour, emitted once per closed window."""
     r = TopicStreamRun(spark, "window_unique_visitors_stream", topic_source(data_dir))
-    r.run(r.parquet_writer(S.unique_visitors_stream(r.events(f"{int(delay_s)} seconds"))))
+    r.run(r.parquet_writer(S.unique_visitors_stream(r.events(delay_s))))
     return r.result()
 
 
 # Hot items over a streaming view, in Spark SQL: views counted per sliding
 # window (non-views group under a null item so that they still move event
-# time), per-bucket top lists, then the window's top :n.
+# time), top lists of many item buckets, then of fewer, then the window's top
+# :n.  Event time runs on a scale of one millisecond per second.
 HOT_ITEMS_STREAM_SQL = """
 WITH counts AS (
-  SELECT window(event_time, '1 hour', '5 minutes') AS w,
+  SELECT window(event_time, '3600 milliseconds', '300 milliseconds') AS w,
          CASE WHEN behavior = :behavior AND is_real THEN item_id END AS item_id,
          count_if(behavior = :behavior AND is_real) AS view_count
   FROM IDENTIFIER(:events)
   GROUP BY 1, 2
-), buckets AS (
-  SELECT w, slice(sort_array(collect_list(named_struct('neg_count', -view_count, 'item_id', item_id))), 1, :n) AS top
+), small AS (
+  SELECT w, pmod(xxhash64(item_id), 4096) AS bucket,
+         slice(sort_array(collect_list(named_struct('neg_count', -view_count, 'item_id', item_id))), 1, :n) AS top
   FROM counts WHERE view_count > 0
-  GROUP BY w, pmod(xxhash64(item_id), 16)
+  GROUP BY 1, 2
+), large AS (
+  SELECT w, slice(sort_array(flatten(collect_list(top))), 1, :n) AS top FROM small GROUP BY w, pmod(bucket, 64)
 ), tops AS (
-  SELECT w, slice(sort_array(flatten(collect_list(top))), 1, :n) AS top FROM buckets GROUP BY w
+  SELECT w, slice(sort_array(flatten(collect_list(top))), 1, :n) AS top FROM large GROUP BY w
 )
-SELECT unix_millis(w.end) - :shift_ms AS window_end_ms, CAST(pos + 1 AS INT) AS item_rank,
+SELECT (unix_millis(w.end) - :shift) * 1000 AS window_end_ms, CAST(pos + 1 AS INT) AS item_rank,
        e.item_id AS item_id, CAST(-e.neg_count AS BIGINT) AS view_count
 FROM tops LATERAL VIEW posexplode(top) p AS pos, e
 """
@@ -161,7 +186,7 @@ def run_hot_items_sql_stream(spark: SparkSession, data_dir: str, n: int = 5) ->
     r.events().createOrReplaceTempView(view)
     out = spark.sql(
         HOT_ITEMS_STREAM_SQL,
-        args={"events": view, "behavior": "pv", "n": n, "shift_ms": S.TIME_SHIFT_S * 1000},
+        args={"events": view, "behavior": "pv", "n": n, "shift": S.TIME_SHIFT_S},
     )
     r.run(r.parquet_writer(out))
     return r.result()
@@ -229,32 +254,49 @@ def run_topic_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def run_item_view_counts_live(spark: SparkSession, data_dir: str, delay_s: int = 0) -> DataFrame:
+COUNTS_SCHEMA = "window_end_ms bigint, item_id bigint, view_count bigint, window_day bigint"
+
+
+def upsert_counts(spark: SparkSession, table: str, changes: DataFrame, staging: str) -> None:
+    """Put changed (window, item) counts into a table partitioned by window day.
+
+    Only the days that changed are read and written.  Repeating an upsert
+    gives the same table.
+    """
+    columns = ["window_end_ms", "item_id", "view_count", "window_day"]
+    changes = changes.withColumn("window_day", window_day()).select(*columns)
+    days = changes.select("window_day").distinct()
+    kept = spark.read.schema(COUNTS_SCHEMA).parquet(table).join(days, "window_day", "left_semi")
+    kept = kept.join(changes, ["window_day", "window_end_ms", "item_id"], "left_anti").select(*columns)
+    kept.unionByName(changes).write.mode("overwrite").parquet(staging)
+    merged = spark.read.schema(COUNTS_SCHEMA).parquet(staging).repartition("window_day", F.pmod(F.xxhash64("item_id"), F.lit(8)))
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("window_day").parquet(table)
+
+
+def run_item_view_counts_live(spark: SparkSession, data_dir: str, delay_s: int = 0,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-item view counts of open windows, upserted into the target table every micro-batch.
 
     The aggregate runs in update mode: each micro-batch emits the (window,
-    item) counts it changed.  Each batch's changes land in their own
-    ``batch_id`` folder (rewritten if the batch is replayed), and the table
-    is the latest count of each key; counts only grow, so that is the
-    current value.
+    item) counts it changed.  Malformed records are set aside, each once.
     """
-    r = TopicStreamRun(spark, "item_view_counts_live", topic_source(data_dir))
-    counts = S.item_counts_stream(r.events(f"{int(delay_s)} seconds"))
-    changes = f"{r.dir}/changes"
+    return item_view_counts_live_job(spark, topic_source(data_dir), delay_s, max_files_per_trigger).result()
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", r.checkpoint)
-    run_available(writer)
-    return latest_counts(spark.read.parquet(changes))
+def item_view_counts_live_job(spark: SparkSession, source: TopicSource, delay_s: int = 0,
+                              max_files_per_trigger: int | None = None) -> TopicStreamRun:
+    r = TopicStreamRun(spark, "item_view_counts_live", source, max_files_per_trigger)
+    counts = S.item_counts_stream(r.events(delay_s))
+    spark.createDataFrame([], COUNTS_SCHEMA).write.partitionBy("window_day").parquet(r.sink)
 
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        changes = write_and_read(batch, f"{r.dir}/changes/batch_id={batch_id}")
+        upsert_counts(batch.sparkSession, r.sink, changes, f"{r.dir}/staging/batch_id={batch_id}")
 
-def latest_counts(changes: DataFrame) -> DataFrame:
-    """The newest count of each (window, item) across the per-batch change sets."""
-    return changes.groupBy("window_end_ms", "item_id").agg(
-        F.max_by("view_count", "batch_id").alias("view_count")
-    )
+    writer = counts.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", r.checkpoint)
+    r.run(writer, close=False)
+    r.result = lambda: spark.read.schema(COUNTS_SCHEMA).parquet(r.sink).drop("window_day")
+    return r
 
 
 def run_user_sessions_stream(spark: SparkSession, data_dir: str, gap_s: int = 1800) -> DataFrame:
@@ -262,7 +304,9 @@ def run_user_sessions_stream(spark: SparkSession, data_dir: str, gap_s: int = 18
     r = TopicStreamRun(spark, "user_sessions_stream", topic_source(data_dir))
     ev = r.events()
     real = F.col("is_real")
-    sessions = ev.groupBy("user_id", F.session_window("event_time", f"{int(gap_s)} seconds")).agg(
+    # Windows that touch are merged, but events exactly a gap apart start a new session.
+    gap = f"{int(gap_s) * 1000 - 1} microseconds"
+    sessions = ev.groupBy("user_id", F.session_window("event_time", gap)).agg(
         F.min(F.when(real, F.col("ts_s"))).alias("session_start_s"),
         F.max(F.when(real, F.col("ts_s"))).alias("session_end_s"),
         F.count_if(real).alias("event_count"),
@@ -317,17 +361,15 @@ def hot_items_file_stream_job(spark: SparkSession, log_folder: str, max_files_pe
     run = new_run_dir(spark, "hot_items_file_stream")
     closing = f"{run}/closing"
     spark.createDataFrame([], "value string").write.mode("append").text(closing)
-    lines = log_lines_stream(spark, log_folder, max_files_per_trigger=max_files_per_trigger).unionByName(
-        log_lines_stream(spark, closing)
-    )
-    tagged = ing.tag_lines(lines)
-    quarantine = tagged.where(~F.col("is_valid")).select("file_name", "value")
+    lines = log_lines_stream(spark, log_folder, max_files_per_trigger=max_files_per_trigger).withColumn("is_real", F.lit(True))
+    tagged = ing.tag_lines(lines.unionByName(log_lines_stream(spark, closing).withColumn("is_real", F.lit(False))))
+    unusable = ~F.col("is_valid") | (~S.placeable(F.col("ts_s")) & F.col("is_real"))
+    quarantine = tagged.where(unusable).select("file_name", "value")
     qw = (
         quarantine.writeStream.format("parquet").option("path", f"{run}/quarantine")
         .option("checkpointLocation", f"{run}/checkpoint-quarantine")
     )
-    valid = tagged.where("is_valid").withColumn("is_real", F.col("ts_s") != F.lit(END_OF_INPUT_S))
-    events = S.with_event_time(valid.select(*EVENT_COLUMNS, "is_real"))
+    events = S.with_event_time(tagged.where("is_valid").select(*EVENT_COLUMNS, "is_real"))
     w = (
         S.hot_items_stream(events).writeStream.format("parquet").option("path", f"{run}/sink")
         .option("checkpointLocation", f"{run}/checkpoint").outputMode("append")
@@ -388,27 +430,28 @@ def read_loaded_events(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(f"{table_dir}/events").drop("batch_id")
 
 
-def window_counts_of_event_files(spark: SparkSession, folder: str, run_dir: str, delay: str = S.DEFAULT_DELAY):
+def window_counts_of_event_files(spark: SparkSession, folder: str, run_dir: str, delay_s: int = 0):
     """Per-window item view counts over behaviour-event files replayed one file per micro-batch.
 
-    Returns the appended counts and the number of rows the watermark
-    dropped from closed windows (all behaviours).
+    Returns the appended counts and the number of late (view, window) pairs:
+    views of windows that had closed before the view arrived.
     """
-    events = spark.readStream.schema(EVENTS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
-    events = S.with_event_time(events.withColumn("is_real", F.lit(True)), delay)
+    files = spark.readStream.schema(EVENTS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
+    events = S.with_event_time(files.withColumn("is_real", F.lit(True)), delay_s)
     w = (
         S.item_counts_stream(events).writeStream.format("parquet").option("path", f"{run_dir}/sink")
         .option("checkpointLocation", f"{run_dir}/checkpoint").outputMode("append")
     )
-    q = run_available(w)
-    from clickrank.streaming.runner import dropped_by_watermark
-
-    dropped = dropped_by_watermark(q)
-    # Report the late rows the watermark dropped from closed windows.
-    spark.createDataFrame([(dropped,)], "dropped_rows long").write.mode("overwrite").parquet(
-        f"{run_dir}/dropped"
-    )
-    return spark.read.parquet(f"{run_dir}/sink"), dropped
+    run_available(w)
+    counts = spark.read.parquet(f"{run_dir}/sink")
+    # All views of the windows that closed, less those that the stream counted.
+    stored = spark.read.schema(EVENTS_SCHEMA).parquet(folder).where(S.placeable(F.col("ts_s")))
+    closed_s = (stored.agg(F.max("ts_s")).first()[0] or 0) - delay_s
+    closed = item_view_counts(stored).where(F.col("window_end_ms") <= closed_s * 1000)
+    total, counted = (df.agg(F.coalesce(F.sum("view_count"), F.lit(0))).first()[0] for df in (closed, counts))
+    dropped = total - counted
+    spark.createDataFrame([(dropped,)], "dropped_views long").write.mode("overwrite").parquet(f"{run_dir}/dropped")
+    return counts, dropped
 
 
 def late_views_report(expected: DataFrame, streamed: DataFrame) -> DataFrame:

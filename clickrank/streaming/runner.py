@@ -21,37 +21,20 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickrank.sources.topic import DEFAULT_TOPIC, RECORD_SCHEMA
 
-# Event time of the closing record: late enough to close any window of real
-# data, early enough that window arithmetic on microseconds cannot overflow.
-END_OF_INPUT_S = 9_000_000_000_000 - 86_400 * 1_000_000
+# Event time of the closing record: after every event time that a stream can
+# place, and early enough that window arithmetic cannot overflow.
+END_OF_INPUT_S = 5_720_000_000_000_000
 # Partition and offset of the closing record; no real record has them.
 CLOSING_PARTITION = -1
 
-DEFAULT_TIMEOUT_S = 1800
 
-
-def run_available(writer: DataStreamWriter, timeout_s: int = DEFAULT_TIMEOUT_S) -> StreamingQuery:
+def run_available(writer: DataStreamWriter) -> StreamingQuery:
     """Start ``writer`` on everything available now, wait for it to finish, raise on failure."""
     q = writer.trigger(availableNow=True).start()
-    finished = q.awaitTermination(timeout_s)
-    if not finished:
-        q.stop()
-        raise TimeoutError(f"streaming query {q.name or q.id} did not finish in {timeout_s}s")
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
+    q.awaitTermination()
     return q
 
 
-def dropped_by_watermark(q: StreamingQuery) -> int:
-    """Rows that stateful operators dropped as late, summed over the run's progress."""
-    total = 0
-    for p in q.recentProgress:
-        for op in p.get("stateOperators", []) if isinstance(p, dict) else p.stateOperators:
-            n = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += int(n or 0)
-    return total
-
-
 def closing_line(ts_s: int = END_OF_INPUT_S) -> str:
     """A valid log line with an empty behaviour: moves event time, is no view."""
     return f"0,0,0,,{ts_s}"
