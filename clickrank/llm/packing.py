@@ -18,6 +18,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,7 @@ CAPACITY = 2048
 END_ID = 0
 VOCABULARY = "word_bpe_49k.json"
 MAX_CACHED_WORDS = 1_000_000
+_ENCODED = 2048
 
 _SPACE_BEFORE = np.isin(np.arange(256), [ord("."), ord(",")])
 _ASCII_LETTER = np.array([b < 0x80 and chr(b).isalpha() for b in range(256)])
@@ -53,15 +55,23 @@ class WordTokens:
         self.clear()
 
     def clear(self) -> None:
-        self.slot: dict[int, int] = {}
+        # Sorted hashes and the number of each one's word; arrays take a fraction of a dictionary's memory.
+        self.hashes, self.number = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.start = np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        self.slot.update(zip(hashes, range(len(self.slot), len(self.slot) + len(hashes))))
-        self.start = np.concatenate([self.start, self.start[-1] + np.cumsum([len(x) for x in found])])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32)])
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        lengths, ids = [], []
+        for at in range(0, len(words), _ENCODED):  # an encoding is large against its ids
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(words[at : at + _ENCODED], add_special_tokens=False)]
+            lengths += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        order = np.argsort(hashes)
+        places = np.searchsorted(self.hashes, hashes[order])
+        self.number = np.insert(self.number, places, len(self.number) + order)
+        self.hashes = np.insert(self.hashes, places, hashes[order])
+        self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(lengths)])
+        self.ids = np.concatenate([self.ids, *ids])
 
     def texts(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text."""
@@ -73,14 +83,17 @@ class WordTokens:
         # Special tokens are told apart by case, other words are not.
         exact = b"<|" in data.tobytes()
         code, hashes = pd.factorize(word_hashes(data, starts, ends, exact))
-        if len(self.slot) > MAX_CACHED_WORDS:
+        if len(self.hashes) > MAX_CACHED_WORDS:
             self.clear()
-        keys = hashes.tolist()
-        if new := [i for i, k in enumerate(keys) if k not in self.slot]:
-            seen = np.full(len(keys), -1)
+        places = np.searchsorted(self.hashes, hashes)
+        known = places < len(self.hashes)
+        known[known] = self.hashes[places[known]] == hashes[known]
+        if not known.all():
+            seen = np.empty(len(hashes), np.int64)
             seen[code[::-1]] = np.arange(len(code))[::-1]
-            self._learn([keys[i] for i in new], [data[starts[w] : ends[w]].tobytes().decode() for w in seen[new]])
-        slots = np.fromiter(map(self.slot.__getitem__, keys), np.int64, len(keys))[code]
+            self._learn(hashes[~known], [data[starts[w] : ends[w]].tobytes().decode() for w in seen[~known]])
+            places = np.searchsorted(self.hashes, hashes)
+        slots = self.number[places][code]
         lengths = self.start[slots + 1] - self.start[slots]
         stops = np.concatenate(([0], np.cumsum(lengths)))
         ids = self.ids[np.arange(stops[-1]) + np.repeat(self.start[slots] - stops[:-1], lengths)]
@@ -96,7 +109,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], shared, capacity: int, end_id: in
     vocabulary = shared.value
     tokens = _WORKER.setdefault(zlib.crc32(vocabulary.encode()), None) or WordTokens(vocabulary)
     _WORKER[zlib.crc32(vocabulary.encode())] = tokens
-    for batch in (part for whole in batches for part in text_slices(whole, "text", 2 << 20)):
+    for batch in (part for whole in batches for part in text_slices(whole, "text")):
         row, piece, start, length, crc, kept = [], [], [], [], [], []
         for i, ids in enumerate(tokens.texts(batch.column("text"))):
             ids = np.append(ids, np.uint32(end_id)).astype("<u4")

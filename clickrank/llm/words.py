@@ -112,7 +112,7 @@ def words_by_text(starts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.searchsorted(starts, offsets)
 
 
-def text_slices(batch: pa.RecordBatch, column: str, limit: int = 4 << 20):
+def text_slices(batch: pa.RecordBatch, column: str, limit: int = 1 << 20):
     """Cut a batch into slices of at most ``limit`` text bytes, or of one row."""
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(lengths)
