@@ -215,7 +215,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces of known ``length``, using few sequences.
 
     ``pieces`` is read several times: pass a stored table with the columns of
-    ``tokenize``.  Offsets in a sequence run from 0 without gaps.
+    ``tokenize``.  Each piece keeps its ``ids``, if it has them.  Offsets in a
+    sequence run from 0 without gaps.
     """
     counts = {r.length: r.n for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     runs = {length: np.array(own, np.int64) for length, own in plan(counts, capacity).items()}
@@ -237,7 +238,13 @@ def vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+@F.pandas_udf(T.LongType())
+def ids_checksum(ids: pd.Series) -> pd.Series:
+    """CRC-32 of token ids as little-endian 32-bit numbers."""
+    return ids.map(lambda own: zlib.crc32(np.ascontiguousarray(own, "<u4"))).astype("int64")
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 2048 tokens."""
-    pieces = stored(tokenize(read_table(spark, data_dir, "documents"), vocabulary_path(), keep_ids=False), "pieces")
-    return pack(pieces).withColumnRenamed("id", "doc_id")
+    """The place of every piece of every document in sequences of 2048 tokens, with a checksum of the ids there."""
+    packed = pack(stored(tokenize(read_table(spark, data_dir, "documents"), vocabulary_path()), "pieces"))
+    return packed.withColumn("ids_crc32", ids_checksum("ids")).drop("ids").withColumnRenamed("id", "doc_id")

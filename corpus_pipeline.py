@@ -36,8 +36,8 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, data_dir: str
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return pack(stored(tokenize(docs, vocabulary_path(), keep_ids=False), "pieces")).withColumnRenamed("id", "doc_id")
+    """Give the token ids of every piece of every document their place in a training sequence."""
+    return pack(stored(tokenize(docs, vocabulary_path()), "pieces")).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [
@@ -49,7 +49,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the stored documents; returns the packed pieces."""
+    """Apply all stages to the stored documents; returns the packed pieces with their token ids."""
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, data_dir), name)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from clickrank.llm import near_vectors
 from clickrank.llm.chat import canonical_turns, format_turns, formatted_conversations, read_turns
-from clickrank.llm.packing import pack, plan, sequences, tokenize, vocabulary_path
+from clickrank.llm.packing import pack, packed_documents, plan, sequences, tokenize, vocabulary_path
 from clickrank.llm.shards import shard
 from clickrank.llm.tables import stored
 from clickrank.llm.url_filter import RULES, judge, starter_labels, train
@@ -118,6 +118,28 @@ def test_packing_keeps_every_token(spark):
     assert pack(pieces.limit(0), 256).count() == 0
 
 
+def test_pipeline_packs_the_ids_of_every_document(spark, sf001):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(vocabulary_path())
+    texts = {r.doc_id: r.text for r in read_table(spark, sf001, "documents").collect()}
+    packed = stored(corpus_pipeline.run(spark, sf001), "packed")
+    rows = packed.collect()
+    whole = {r.sequence_id: r.ids for r in sequences(packed).collect()}
+    read = defaultdict(list)
+    for r in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
+        read[r.doc_id] += whole[r.sequence_id][r.offset : r.offset + r.length]
+    assert read and dict(read) == {i: tokenizer.encode(texts[i], add_special_tokens=False).ids + [0] for i in read}
+    assert sum(map(len, whole.values())) == sum(map(len, read.values()))
+
+
+def test_checksum_is_of_the_packed_ids(spark, sf001):
+    docs = read_table(spark, sf001, "documents")
+    places = {(r.id, r.piece): (r.length, r.ids_crc32) for r in tokenize(docs, vocabulary_path(), keep_ids=False).collect()}
+    got = packed_documents(spark, sf001).collect()
+    assert {(r.doc_id, r.piece): (r.length, r.ids_crc32) for r in got} == places and len(got) == len(places)
+
+
 def test_plan_gives_each_piece_a_place_of_its_own():
     rnd = random.Random(5)
     counts = {rnd.randint(1, 100): rnd.randint(1, 50) for _ in range(60)}
