@@ -7,6 +7,7 @@ to the cluster's shared folder and reads it back for the next one.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,9 @@ from clickrank.sources.tables import read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that have no letters, and so no language."""
     plain, names, old = positional(docs)
-    told = identify(plain, profiles(docs), names["text"])
+    # Without labelled documents there are no profiles; an empty one still tells texts with letters from others.
+    known = profiles(docs) or {"unlabelled": np.zeros(0, np.int64)}
+    told = identify(plain, known, names["text"])
     return told.where(F.col("lang_pred") != UNKNOWN).select(old)
 
 

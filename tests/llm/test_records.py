@@ -118,6 +118,13 @@ def test_packing_keeps_every_token(spark):
     assert pack(pieces.limit(0), 256).count() == 0
 
 
+def test_unlabelled_documents_with_letters_stay(spark):
+    texts = [None, "", "12 !?", "one", "Zwei Wörter", "中文"]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {3, 4, 5}
+
+
 def test_pipeline_packs_the_ids_of_every_document(spark, sf001):
     from tokenizers import Tokenizer
 
