@@ -26,7 +26,7 @@ from clickrank.sources.tables import read_table
 
 PROFILE = 400
 UNKNOWN = "und"
-# About so many texts of each language are enough for its profile.
+# About so many distinct texts of each language are enough for its profile.
 TRAINING_TEXTS = 2000
 _BITS = 16
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
@@ -73,15 +73,17 @@ def _ranked(counts: np.ndarray, size: int) -> np.ndarray:
 def profiles(texts: DataFrame, text: str = "text", lang: str = "lang", size: int = PROFILE, per_language: int = TRAINING_TEXTS) -> dict[str, np.ndarray]:
     """The most frequent n-grams of each language, learnt from labelled texts.
 
-    About ``per_language`` texts of each language are used, chosen by a hash of
-    the text.  Rows without a text or language teach nothing.
+    About ``per_language`` distinct texts of each language are used, chosen by a
+    hash of the text, or all if there are fewer.  Each counts once, however many
+    copies it has.  Rows without a text or language teach nothing.
     """
     known = texts.select(F.col(text).cast("string").alias("text"), F.col(lang).cast("string").alias("lang")).where("text is not null and lang is not null")
-    numbers = {r.lang: r.n for r in known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    different = known.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    numbers = {r.lang: r.n for r in different.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not numbers:
         return {}
     share = F.element_at(F.create_map(*(F.lit(v) for k, n in numbers.items() for v in (k, per_language / n))), F.col("lang"))
-    some = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    some = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}

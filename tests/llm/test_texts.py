@@ -105,3 +105,14 @@ def test_languages_of_texts_not_learnt_from(spark):
     assert [r.lang_pred == UNKNOWN for r in odd] == [not any(c.isalpha() for c in t or "") for t in ODD]
     assert all(0 <= r.lang_score <= 1 for r in odd)
     assert identify(spark.createDataFrame([("text",)], "text string"), {}).first().lang_pred == UNKNOWN
+
+
+def test_copies_of_a_text_teach_its_language_once(spark):
+    few = [(f"word{'abcdefghij'[i]} " * (i + 1) + "klang", "few") for i in range(10)]
+    many = [(f"{i:b}".replace("0", "mo ").replace("1", "ta "), "many") for i in range(300)]
+    schema = "text string, lang string"
+    once = profiles(spark.createDataFrame(few + many, schema), per_language=20)
+    copied = profiles(spark.createDataFrame(few * 500 + many + many[:150] * 20, schema), per_language=20)
+    assert set(once) == set(copied) == {"few", "many"}
+    assert all(once[name].tolist() == copied[name].tolist() for name in once)
+    assert once["few"].tolist() == profiles(spark.createDataFrame(few, schema))["few"].tolist()
