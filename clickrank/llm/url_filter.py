@@ -19,13 +19,22 @@ from clickrank.sources.tables import read_table
 RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
 # Addresses to start from, invented for training: gambling, pills, quick money,
-# advertising and tracking on one side, ordinary sites on the other.
+# advertising, tracking, link spam, phishing, cracked software, counterfeits and
+# coin schemes on one side, ordinary sites on the other.
 BLOCKED = """
 casino.test/play casino-club.test/slots my-casino.test/win win-big-casino.test/bonus online-casino.test/roulette
 free-bets.test/today bets.test/odds sports-bets.test/live best-bets.test/tips poker-win.test/join jackpot-win.test/spin
 cheap-pills.test/buy pills.test/order diet-pills.test/sale cheap-meds.test/shop cheap-viagra.test/offer pills-online.test/rx
 ads.test/click ads-server.test/banner m.ads-net.test/pop track.test/pixel click-track.test/id ad-track.test/beacon
 free-money.test/now get-rich.test/fast free-prize.test/claim cheap-loans.test/apply xxx-video.test/watch adult-cams.test/live
+link-farm.test/add backlinks.test/order seo-links.test/buy www.link-exchange.test/join spam-blog.test/en/301.html linkspam.test/page
+www.spam-links.test/add seo-spam.test/post paid-links.test/add web-spam.test/de/19 farm-of-links.test/submit m.backlink-seo.test/pack
+content-farm.test/articles www.click-farm.test/order article-farm.test/post comment-spam.test/tool forum-spam.test/post spam-pages.test/list
+spam-network.test/join www.guestbook-spam.test/add blog-farm.test/links
+login-verify.test/account verify-account.test/confirm bank-login-update.test/secure password-alert.test/reset secure-signin.test/login
+crack-download.test/setup serial-keygen.test/get free-codec.test/install warez.test/download cracked-software.test/get
+replica-watches.test/sale fake-bags.test/buy replica-shoes.test/buy designer-replica.test/outlet
+double-bitcoin.test/invest crypto-giveaways.test/claim bitcoin-bot.test/start crypto-profit.test/join
 """.split()
 ALLOWED = """
 www.library.test/en/catalogue blog.gardening.test/2021/roses news.city.test/de/1234 www.university.test/research/papers
@@ -35,6 +44,13 @@ school.test/lessons/7 hospital.test/departments theatre.test/fr/programme www.pa
 books.test/reviews/55 music.test/de/concerts www.thestreet.test/en/902 m.nation.test/es/3310 other.test/en/1701.html
 birds.test/species/heron maps.test/fr/5210 www.astronomy.test/en/stars letters.test/1890 painting.test/en/artists
 blog.kitchen.test/bread www.ocean.test/de/tides things.test/en/77 theory.test/fr/2045 mountains.test/routes handmade.test/wool
+dairy-farm.test/en/cheese www.farmhouse.test/de/31 city-link.test/buses linking-words.test/en/grammar accounting.test/fr/courses
+www.login-help.library.test/en/2 watches-museum.test/de/8 downloads.archive.test/en/maps coins.test/en/roman cryptography.test/papers
+www.shoes-history.test/fr/16 bank-holidays.test/en/2024 m.farmers.test/es/14 www.spanish.test/en/lessons
+www.bridges.test/en/7120 m.anthem.test/fr/448 thunder.test/de/9034.html blog.nations.test/es/126 www.thermal.test/en/5518 station.test/fr/73
+the-herald.test/en/6602 www.leather.test/de/215 m.weathervane.test/en/39.html another.test/es/8107 blog.orchard.test/fr/954 www.harbour.test/en/61
+translation.test/de/3306 m.theatre.test/en/8840 www.feather.test/es/502 education.test/fr/17.html blog.mother.test/en/2291 www.lantern.test/de/690
+river.test/en/4075 m.stone.test/fr/8213 www.pension.test/es/348 gathering.test/en/96 blog.heritage.test/de/5127 www.athletics.test/en/733.html
 """.split()
 FEATURES = 1 << 14
 RUNS = (3, 4, 5)
@@ -76,7 +92,9 @@ def train(labelled: DataFrame) -> LogisticRegressionModel:
 
 
 def starter_labels(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([(a, 1) for a in BLOCKED] + [(a, 0) for a in ALLOWED], "address string, blocked int")
+    """Each address and the start page of its host, so that the host weighs more than the path."""
+    labelled = [(a, 1) for a in BLOCKED] + [(a, 0) for a in ALLOWED]
+    return spark.createDataFrame(labelled + [(a.partition("/")[0] + "/", blocked) for a, blocked in labelled], "address string, blocked int")
 
 
 def judge(pages: DataFrame, model: LogisticRegressionModel, rules: list[tuple[str, str]], url: str = "url") -> DataFrame:

@@ -87,6 +87,37 @@ def test_addresses(spark):
     assert [r.verdict for r in told] == [v for _, v in new]
 
 
+# Made up for the test; none of these hosts is among the labelled addresses.
+NEW_ADDRESSES = {
+    "link spam": """link-exchange-hub.test/add buy-backlinks.test/pack seo-link-network.test/en/77 www.linkfarm-directory.test/fr/301
+        spam-links.test/de/12 free-backlink-farm.test/en/9.html cheap-backlinks-shop.test/pack www.linkfarm.test/en/51
+        seo-link-building.test/fr/8 spam-directory.test/de/77 link-swap-network.test/join""",
+    "phishing": """secure-login-verify.test/account verify-your-account.test/en/login account-update-bank.test/confirm
+        password-reset-alert.test/de/1 verify-login-now.test/secure bank-account-verify.test/en/2
+        signin-update.test/confirm account-password-reset.test/fr/1""",
+    "cracked software": """free-crack-download.test/setup keygen-serial.test/en/44 codec-installer.test/download
+        warez-cracks.test/fr/7 cracked-games.test/download free-keygen.test/en/3
+        warez-download.test/get serial-crack.test/de/6""",
+    "counterfeits": """replica-watches-outlet.test/sale fake-designer-bags.test/en/8
+        cheap-replica-shoes.test/buy fake-watches.test/sale replica-handbags.test/en/8
+        designer-replica-outlet.test/buy replica-sunglasses.test/fr/4""",
+    "coin schemes": """double-your-bitcoin.test/invest crypto-giveaway.test/en/claim
+        bitcoin-profit-bot.test/join free-bitcoin-doubler.test/join crypto-profit-club.test/en/1
+        bitcoin-giveaway.test/claim double-crypto.test/invest""",
+    "ordinary": """www.sheep-farm.test/en/wool farm-museum.test/de/12 linked-data.test/en/papers rail-link.test/timetable account-of-travels.test/en/1 security-research.test/papers watch-repair.test/en/9
+        download.statistics.test/tables coin-museum.test/fr/33 blog.farming.test/2022/barley www.seoul-guide.test/en/palaces spamalot-theatre.test/en/tickets www.organic-farm.test/en/eggs linking-road.test/de/5
+        account-book.test/en/history www.pottery.test/fr/220 m.lighthouse.test/en/1402 garden-tools.test/es/31 blog.chess.test/en/77.html www.bank-of-flowers.test/de/8 update.weather.test/en/9 orchestra.test/programme www.riverbank.test/en/9011 town-hall.test/meetings""",
+}
+
+
+def test_addresses_of_every_kind_not_learnt_from(spark):
+    rows = [(kind, f"http://{a}") for kind, own in NEW_ADDRESSES.items() for a in own.split()]
+    told = judge(spark.createDataFrame(rows, "kind string, url string"), train(starter_labels(spark)), []).collect()
+    blocked = Counter(r.kind for r in told if r.verdict == "block")
+    assert blocked["ordinary"] == 0
+    assert all(blocked[kind] > len(own.split()) / 2 for kind, own in NEW_ADDRESSES.items() if kind != "ordinary")
+
+
 def test_shards_are_balanced_and_gapless(spark):
     rnd = random.Random(3)
     texts = [None, "", *("word " * rnd.randint(1, 60) + str(i) for i in range(900)), *["a copy of one text"] * 400]
