@@ -103,36 +103,51 @@ def gallop(values: np.ndarray, ends: np.ndarray, guess: np.ndarray) -> np.ndarra
     return high
 
 
+def _places(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """As ``gallop``; every 16th value is placed first, the others start from a guess between them."""
+    if len(values) <= 64:
+        return gallop(values, ends, np.arange(len(values)) * len(ends) // len(values))
+    guess = np.interp(np.arange(len(values)), np.arange(0, len(values), 16), _places(values[::16], ends))
+    return gallop(values, ends, np.minimum(guess.astype(np.int64), len(ends) - 1))
+
+
 def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places in ``a`` and in ``b`` of the ends that both hold; each is strictly rising."""
     if len(a) > len(b):
         return common_ends(b, a)[::-1]
     if not len(a):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    places = gallop(a, b, np.arange(len(a)) * len(b) // len(a))
-    same = np.flatnonzero((places < len(b)) & (b[np.minimum(places, len(b) - 1)] == a))
+    places = _places(a, b)
+    same = np.flatnonzero(b[np.minimum(places, len(b) - 1)] == a)
     return same, places[same]
 
 
+def _flat(lists: list[list[int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(lists), np.int64, sum(map(len, lists)))
+
+
 class Aligner:
     """Groups of tokens of two tokenizers over lists of texts."""
 
     def __init__(self, vocabulary: str, model: bytes):
         self.sides = ByteTokens(vocabulary), PieceTokens(model)
         self.lengths = [np.array([len(t) for t in side.tokens]) for side in self.sides]
+        self.width = len(self.sides[1].tokens)
+        self.digits = _digits(max(self.width, len(self.sides[0].tokens)))
 
-    def texts(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """By text: the ids of both sides, and how many tokens of each side every group holds."""
-        nothing = (np.zeros(0, np.int64),) * 4
+    def texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of both sides over all texts, how many of each a group holds, and the end of each text in ids and groups."""
         spaced = [" " + t for t in texts]
-        for whole, a, b in zip(spaced, self.sides[0].encode(spaced), self.sides[1].encode(texts)):
-            raw = whole.encode()
-            if len(raw) == 1 or any(b"".join(map(side.tokens.__getitem__, ids)) != raw for side, ids in zip(self.sides, (a, b))):
-                yield nothing
-                continue
-            a, b = np.array(a, np.int64), np.array(b, np.int64)
-            at_a, at_b = common_ends(np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b]))
-            yield a, b, np.diff(at_a, prepend=-1), np.diff(at_b, prepend=-1)
+        a, b = self.sides[0].encode(spaced), self.sides[1].encode(texts)
+        piece = self.sides[1].tokens.__getitem__
+        for i, whole in enumerate(spaced):  # byte-level tokens always join to their text
+            if len(whole) == 1 or b"".join(map(piece, b[i])) != whole.encode():
+                a[i], b[i] = [], []
+        stops = np.cumsum([list(map(len, a)), list(map(len, b))], axis=1)
+        a, b = _flat(a), _flat(b)
+        # Both sides cover the same bytes, so texts end at the same place and their ends can follow one another.
+        at_a, at_b = common_ends(np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b]))
+        return a, b, np.diff(at_a, prepend=-1), np.diff(at_b, prepend=-1), np.vstack([stops, np.searchsorted(at_a, stops[0])])
 
 
 def _within(sizes: np.ndarray) -> np.ndarray:
@@ -140,23 +155,31 @@ def _within(sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
-def linked_pairs(a: np.ndarray, b: np.ndarray, in_a: np.ndarray, in_b: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct linked ids as ``a * width + b``, and how many links each has."""
+def linked_pairs(a: np.ndarray, b: np.ndarray, in_a: np.ndarray, in_b: np.ndarray, base: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct linked ids as ``base + a * width + b``, sorted, and how many links each has; groups have a ``base``."""
     first_a, first_b = np.cumsum(in_a) - in_a, np.cumsum(in_b) - in_b
-    small = in_a * in_b <= 4096
-    sizes = (in_a * in_b)[small]
-    within, wide = _within(sizes), np.repeat(in_b[small], sizes)
-    codes = [a[np.repeat(first_a[small], sizes) + within // wide] * width + b[np.repeat(first_b[small], sizes) + within % wide]]
-    links = [np.ones(len(codes[0]), np.int64)]
+    single, small = in_a * in_b == 1, in_a * in_b <= 4096
+    some = np.flatnonzero(small & ~single)
+    sizes = (in_a * in_b)[some]
+    within, wide = _within(sizes), np.repeat(in_b[some], sizes)
+    codes = np.concatenate([
+        base[single] + a[first_a[single]] * width + b[first_b[single]],
+        np.repeat(base[some], sizes) + a[np.repeat(first_a[some], sizes) + within // wide] * width + b[np.repeat(first_b[some], sizes) + within % wide],
+    ])
+    codes.sort()
+    starts = np.flatnonzero(np.diff(codes, prepend=-1))
+    codes, links = codes[starts], np.diff(starts, append=len(codes))
+    if small.all():
+        return codes, links
+    codes, links = [codes], [links]
     for g in np.flatnonzero(~small):  # by distinct ids, whose number the vocabularies bound
         (x, n), (y, m) = (np.unique(own[at : at + size], return_counts=True) for own, at, size in ((a, first_a[g], in_a[g]), (b, first_b[g], in_b[g])))
-        codes.append((x[:, None] * width + y).ravel())
+        codes.append((base[g] + x[:, None] * width + y).ravel())
         links.append((n[:, None] * m).ravel())
-    codes, links = np.concatenate(codes), np.concatenate(links)
-    order = np.argsort(codes, kind="stable")
-    codes, links = codes[order], links[order]
-    starts = np.flatnonzero(np.diff(codes, prepend=-1))
-    return codes[starts], np.add.reduceat(links, starts) if len(starts) else links
+    codes, places = np.unique(np.concatenate(codes), return_inverse=True)
+    total = np.zeros(len(codes), np.int64)
+    np.add.at(total, places, np.concatenate(links))
+    return codes, total
 
 
 def _digits(n: int) -> np.ndarray:
@@ -165,8 +188,8 @@ def _digits(n: int) -> np.ndarray:
     return np.frombuffer(b"".join(str(i).encode().ljust(width, b"\0") for i in range(n)), np.uint8).reshape(n, width)
 
 
-def groups_text(a: np.ndarray, b: np.ndarray, in_a: np.ndarray, in_b: np.ndarray, digits: np.ndarray) -> bytes:
-    """The groups as ``a1,a2|b1;a3|b2,b3``."""
+def groups_texts(a: np.ndarray, b: np.ndarray, in_a: np.ndarray, in_b: np.ndarray, stops: np.ndarray, digits: np.ndarray) -> list[bytes]:
+    """The groups of each text as ``a1,a2|b1;a3|b2,b3``."""
     rows = np.empty((len(a) + len(b), digits.shape[1]), np.uint8)
     at_a = np.arange(len(a)) + np.repeat(np.cumsum(in_b) - in_b, in_a)
     at_b = np.arange(len(b)) + np.repeat(np.cumsum(in_a), in_b)
@@ -174,13 +197,16 @@ def groups_text(a: np.ndarray, b: np.ndarray, in_a: np.ndarray, in_b: np.ndarray
     rows[:, -1] = ord(",")
     rows[at_a[np.cumsum(in_a) - 1], -1] = ord("|")
     rows[at_b[np.cumsum(in_b) - 1], -1] = ord(";")
-    return rows[rows != 0].tobytes()[:-1]
+    used = rows != 0
+    ends = np.append(0, np.cumsum(np.count_nonzero(used, axis=1)))[np.append(0, stops[0] + stops[1])]
+    whole = rows[used].tobytes()
+    return [whole[start : max(start, end - 1)] for start, end in zip(ends[:-1].tolist(), ends[1:].tolist())]
 
 
 _WORKER: dict[int, Aligner] = {}
 
 
-def _aligned(batches: Iterator[pa.RecordBatch], shared) -> Iterator[tuple[pa.Array, Aligner, Iterator]]:
+def _aligned(batches: Iterator[pa.RecordBatch], shared) -> Iterator[tuple[pa.Array, Aligner, tuple[np.ndarray, ...]]]:
     key = hash(shared.value)
     if key not in _WORKER:
         _WORKER[key] = Aligner(*shared.value)
@@ -189,31 +215,28 @@ def _aligned(batches: Iterator[pa.RecordBatch], shared) -> Iterator[tuple[pa.Arr
         yield batch.column("id"), _WORKER[key], _WORKER[key].texts(texts)
 
 
+def _lists(values: np.ndarray, stops: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(0, stops).astype(np.int32), values)
+
+
 def _groups(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
-    for id, _, found in _aligned(batches, shared):
-        yield pa.RecordBatch.from_arrays([id, *(pa.array(own, pa.list_(pa.int32())) for own in zip(*found))], ["id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
+    for id, _, (*columns, stops) in _aligned(batches, shared):
+        lists = [_lists(own.astype(np.int32), stops[side]) for own, side in zip(columns, (0, 1, 2, 2))]
+        yield pa.RecordBatch.from_arrays([id, *lists], ["id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
 
 
 def _links(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
-    digits = None
-    for id, aligner, found in _aligned(batches, shared):
-        width = len(aligner.sides[1].tokens)
-        if digits is None:
-            digits = _digits(max(width, len(aligner.sides[0].tokens)))
-        rows = []
-        for a, b, in_a, in_b in found:
-            codes, links = linked_pairs(a, b, in_a, in_b, width)
-            digest = hashlib.sha256(groups_text(a, b, in_a, in_b, digits)).hexdigest() if len(a) else ""
-            rows.append((len(a), len(b), len(in_a), int(links.sum()), digest, codes, links))
-        *numbers, digests, codes, links = zip(*rows)
-        columns = [*(pa.array(own, pa.int64()) for own in numbers), pa.array(digests), *(_lists(own) for own in (codes, links))]
+    for id, aligner, (a, b, in_a, in_b, stops) in _aligned(batches, shared):
+        sizes = np.diff(stops, axis=1, prepend=0)
+        span = len(aligner.sides[0].tokens) * aligner.width
+        codes, links = linked_pairs(a, b, in_a, in_b, np.repeat(np.arange(len(id)) * span, sizes[2]), aligner.width)
+        ends = np.searchsorted(codes, np.arange(1, len(id) + 1) * span)
+        total = np.append(0, np.cumsum(links))[np.append(0, ends)]
+        digests = [hashlib.sha256(own).hexdigest() if own else "" for own in groups_texts(a, b, in_a, in_b, stops, aligner.digits)]
+        columns = [*map(pa.array, sizes), pa.array(np.diff(total)), pa.array(digests), _lists(codes % span, ends), _lists(links, ends)]
         yield pa.RecordBatch.from_arrays([id, *columns], ["id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "links"])
 
 
-def _lists(rows: tuple[np.ndarray, ...]) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)]).astype(np.int32), np.concatenate(rows))
-
-
 def _texts(docs: DataFrame, vocabulary: str, model: str, id: str, text: str):
     """The texts by id, and both tokenizer files, read here for the executors."""
     with open(vocabulary, encoding="utf-8") as one, open(model, "rb") as other:
