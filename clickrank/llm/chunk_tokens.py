@@ -8,10 +8,14 @@ A cut may fall inside a word or a merge.  Chunks therefore end at whole words,
 and the word that holds the cut is encoded together with its neighbours.  The
 join is right when the neighbours get the same ids there as in their chunks;
 until they do, more words are taken in, and in the end the whole text.
+
+Where a vocabulary drops white space and case, chunks that are new to a worker
+are put together from the ids of their words.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -22,13 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickrank.llm.packing import vocabulary_path
+from clickrank.llm.packing import WordTokens, vocabulary_path
 from clickrank.llm.words import NON_SPACE, text_buffer, text_slices
 from clickrank.sources.tables import read_table
 
 CHUNK_BITS = 10  # a cut every 1,024 bytes on average
 MIN_WORDS = 16  # between two cuts
-MAX_CACHED_IDS = 16_000_000
+MAX_CACHED_IDS = 8_000_000
 
 _VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _STEP = 0x9E3779B97F4A7C15
@@ -53,6 +57,13 @@ def _gaps(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(gap)
 
 
+def _by_words(vocabulary: str) -> bool:
+    """Whether the vocabulary drops white space and case."""
+    parts = json.loads(vocabulary)
+    steps = (parts["normalizer"] or {}).get("normalizers", [])
+    return bool(parts["model"].get("end_of_word_suffix")) and any(step["type"] == "Lowercase" for step in steps)
+
+
 class ChunkTokens:
     """Token ids of texts by a tokenizer file; remembers the ids of chunks."""
 
@@ -63,6 +74,7 @@ class ChunkTokens:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.words = WordTokens(vocabulary) if _by_words(vocabulary) else None
         self.known: dict[bytes, np.ndarray] = {}
         self.held = 0
         self.encoded = 0  # chunks encoded so far
@@ -71,9 +83,13 @@ class ChunkTokens:
         if self.held > MAX_CACHED_IDS:
             self.known, self.held = {}, 0
         new = list(dict.fromkeys(c for c in chunks if c not in self.known))
-        found = self.tokenizer.encode_batch_fast([c.decode("utf-8", "replace") for c in new], add_special_tokens=False)
-        for chunk, encoding in zip(new, found):
-            self.known[chunk] = np.array(encoding.ids, "<u4")
+        texts = [c.decode("utf-8", "replace") for c in new]
+        if self.words:
+            found = self.words.texts(pa.array(texts, pa.string()))
+        else:
+            found = (encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+        for chunk, ids in zip(new, found):
+            self.known[chunk] = np.array(ids, "<u4")
             self.held += len(self.known[chunk]) + len(chunk) // 4
         self.encoded += len(new)
 
