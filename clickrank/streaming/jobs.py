@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from clickrank.functions.behavior import matches
 from clickrank.functions.lines import EVENT_COLUMNS
@@ -103,21 +102,6 @@ def hot_items_stream_job(spark: SparkSession, source: TopicSource, close: bool =
     return r
 
 
-def start_hot_items(spark: SparkSession, source: TopicSource, checkpoint: str, folder: str | None = None,
-                    every: str = "1 minute", delay_s: int = 0, n: int = 5) -> StreamingQuery:
-    """Start the streaming report and leave it running; returns the query, which ``stop()`` ends.
-
-    Each window's report is appended to the Parquet table ``folder`` once the
-    window closes or, without a folder, printed on the console.  Started again
-    with the same ``checkpoint``, the query goes on where it stopped.
-    """
-    reports = S.report_stream(S.stream_events(source.read_stream(spark), delay_s), n)
-    writer = reports.writeStream.option("checkpointLocation", checkpoint).trigger(processingTime=every)
-    if folder is None:
-        return writer.format("console").option("truncate", "false").start()
-    return writer.format("parquet").option("path", folder).start()
-
-
 def run_hot_items_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main streaming job: top 5 per sliding hour, each window emitted once when it closes."""
     return hot_items_stream_job(spark, topic_source(data_dir)).result()

@@ -82,21 +82,6 @@ def test_live_counts_are_right_after_every_batch_and_rejects_are_set_aside_once(
     assert spark.read.parquet(f"{run.dir}/quarantine").count() == 3
 
 
-def test_running_report_job_writes_windows_as_they_close(spark):
-    folder, run = new_run_dir(spark, "topic"), new_run_dir(spark, "report")
-    land(spark, folder, [f"1,5,1,pv,{T}"])
-    query = jobs.start_hot_items(spark, TopicSource(path=folder), f"{run}/checkpoint", f"{run}/reports", every="0 seconds")
-    try:
-        query.processAllAvailable()
-        land(spark, folder, [f"1,5,1,buy,{T + 601}"], at=10)
-        query.processAllAvailable()
-        assert query.isActive
-    finally:
-        query.stop()
-    ends = [(T + 300) * 1000, (T + 600) * 1000]
-    assert sorted(r.window_end_ms for r in spark.read.parquet(f"{run}/reports").collect()) == ends
-
-
 def test_late_pairs_count_views_and_not_other_events(spark):
     run = new_run_dir(spark, "late")
     late = [(1, 9, 1, "pv", T + 10)] * 3 + [(1, 9, 1, "buy", T + 10)]
