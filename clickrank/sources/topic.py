@@ -151,6 +151,15 @@ class TopicSink:
                 "append"
             ).parquet(self._path())
 
+    def write_batch(self, records: DataFrame, batch_id: int) -> None:
+        """Publish a numbered batch; in a folder, a repeated batch replaces its earlier attempt."""
+        if self.servers:
+            self.write(records)
+        else:
+            records.select(F.lit(self.topic).alias("topic"), "key", "value").write.mode("overwrite").parquet(
+                f"{self._path()}/batch_id={batch_id}"
+            )
+
     def stream_writer(self, records: DataFrame, checkpoint: str):
         """A DataStreamWriter that publishes each micro-batch once per checkpointed batch."""
         if self.servers:
@@ -171,7 +180,7 @@ class TopicSink:
     def read_back(self, spark: SparkSession) -> DataFrame:
         if self.servers:
             return TopicSource(self.topic, self.servers).read(spark).select("topic", "key", "value")
-        return spark.read.parquet(self._path())
+        return spark.read.parquet(self._path()).select("topic", "key", "value")
 
     def _path(self) -> str:
         if not self.path:

@@ -9,8 +9,11 @@ the real input is done (see :mod:`clickrank.streaming.runner`).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from clickrank.functions.behavior import matches
 from clickrank.functions.lines import EVENT_COLUMNS
@@ -18,17 +21,12 @@ from clickrank.functions.windows import floor_div
 from clickrank.operators import ingest as ing
 from clickrank.plans.hot_items import item_view_counts
 from clickrank.plans.ingest import topic_source
-from clickrank.sources.log_files import split_file_lines
+from clickrank.sources.log_files import read_log_lines
 from clickrank.plans.results import window_day
 from clickrank.sources.tables import new_run_dir, write_and_read
 from clickrank.sources.topic import TopicSink, TopicSource
 from clickrank.streaming import hot_items as S
-from clickrank.streaming.runner import (
-    is_real,
-    run_available,
-    write_closing_line,
-    write_closing_record,
-)
+from clickrank.streaming.runner import END_OF_INPUT_S, is_real, run_available, write_closing_record
 
 # The closing record has no place in outputs that list records.
 def _real(df: DataFrame) -> DataFrame:
@@ -318,65 +316,72 @@ def run_hot_items_stream_publish(spark: SparkSession, data_dir: str, topic: str
     ).distinct()
 
 
-def log_lines_stream(spark: SparkSession, folder: str, pattern: str = "*", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of the text files arriving in ``folder`` (subfolders included), with file and line number.
+FILES_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
-    Each file is read whole and split on line feeds only, so every line
-    keeps its exact text: a byte-order mark, carriage return or tab stays
-    part of its line (a line reader would drop a leading byte-order mark).
+def new_log_files(spark: SparkSession, folder: str, handle: Callable[[DataFrame, int], None], checkpoint: str,
+                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Give the lines of log files newly arrived in ``folder`` (subfolders included) to ``handle``, with the batch's number.
+
+    The stream only lists files; their lines are then read as a table, so a
+    large file is spread over many tasks.  A batch stopped part way is handed
+    over again with the same files and number.
     """
-    r = (
-        spark.readStream.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", pattern)
-    )
+    files = spark.readStream.format("binaryFile").schema(FILES_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
-        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = r.text(folder, wholetext=True).select(F.col("_metadata.file_path").alias("file_name"), "value")
-    return split_file_lines(files)
+        files = files.option("maxFilesPerTrigger", max_files_per_trigger)
+
+    def read_batch(batch: DataFrame, batch_id: int) -> None:
+        paths = [r.path for r in batch.select("path").toLocalIterator()]
+        if paths:
+            handle(read_log_lines(batch.sparkSession, paths), batch_id)
+
+    return run_available(files.load(folder).select("path").writeStream.foreachBatch(read_batch).option("checkpointLocation", checkpoint))
 
 
 def hot_items_file_stream_job(spark: SparkSession, log_folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming hot items over log files arriving in ``log_folder``; malformed lines quarantined.
 
-    One query writes both outputs per micro-batch: the ranked windows that
-    closed, and the malformed lines of the batch, each batch in its own
-    folder so that a replayed batch replaces its earlier attempt.
+    Events and unusable lines are landed first, each batch of files in its own
+    folder so that a repeated batch replaces its earlier attempt; the landed
+    events are then ranked as a stream.
     """
     run = new_run_dir(spark, "hot_items_file_stream")
-    closing = f"{run}/closing"
-    spark.createDataFrame([], "value string").write.mode("append").text(closing)
-    lines = log_lines_stream(spark, log_folder, max_files_per_trigger=max_files_per_trigger).withColumn("is_real", F.lit(True))
-    tagged = ing.tag_lines(lines.unionByName(log_lines_stream(spark, closing).withColumn("is_real", F.lit(False))))
-    unusable = ~F.col("is_valid") | (~S.placeable(F.col("ts_s")) & F.col("is_real"))
-    quarantine = tagged.where(unusable).select("file_name", "value")
-    qw = (
-        quarantine.writeStream.format("parquet").option("path", f"{run}/quarantine")
-        .option("checkpointLocation", f"{run}/checkpoint-quarantine")
-    )
-    events = S.with_event_time(tagged.where("is_valid").select(*EVENT_COLUMNS, "is_real"))
+    events = f"{run}/events"
+    spark.createDataFrame([], EVENTS_SCHEMA).write.parquet(events)
+
+    def land(lines: DataFrame, batch_id: int) -> None:
+        tagged = ing.tag_lines(lines).withColumn("usable", F.col("is_valid") & S.placeable(F.col("ts_s")))
+        tagged.where("usable").select(*EVENT_COLUMNS).write.mode("overwrite").parquet(f"{events}/batch-{batch_id}")
+        tagged.where("not usable").select("file_name", "line_no", "value").write.mode("overwrite").parquet(f"{run}/quarantine/batch_id={batch_id}")
+
+    new_log_files(spark, log_folder, land, f"{run}/checkpoint-files", max_files_per_trigger)
+    landed = spark.readStream.schema(EVENTS_SCHEMA).option("recursiveFileLookup", "true").parquet(events)
+    # The closing event comes after every time that a stream can place.
+    stream = S.with_event_time(landed.withColumn("is_real", F.col("ts_s") < END_OF_INPUT_S))
     w = (
-        S.hot_items_stream(events).writeStream.format("parquet").option("path", f"{run}/sink")
+        S.hot_items_stream(stream).writeStream.format("parquet").option("path", f"{run}/sink")
         .option("checkpointLocation", f"{run}/checkpoint").outputMode("append")
     )
-    run_available(qw)
     run_available(w)
-    write_closing_line(spark, closing)
+    spark.createDataFrame([(0, 0, 0, "", END_OF_INPUT_S)], EVENTS_SCHEMA).write.parquet(f"{events}/closing")
     run_available(w)
     return spark.read.parquet(f"{run}/sink")
 
 
 def publish_log_files_stream(spark: SparkSession, log_folder: str, sink: TopicSink, checkpoint: str,
-                             max_files_per_trigger: int | None = None):
-    """Publish every line of newly arriving log files as one keyless record.
+                             max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Publish every line of newly arriving log files as one keyless record, each file's lines in order.
 
-    The file source records in the checkpoint which files were published; a
-    restart resumes after the last committed micro-batch.
+    The checkpoint records which files were published; a restart resumes with
+    the micro-batch that was in progress.
     """
-    lines = log_lines_stream(spark, log_folder, max_files_per_trigger=max_files_per_trigger)
-    # Each file is one row exploded in line order within one task, so the
-    # lines of a file reach the sink in order.
-    records = lines.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
-    return run_available(sink.stream_writer(records, checkpoint))
+
+    def publish(lines: DataFrame, batch_id: int) -> None:
+        ordered = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+        sink.write_batch(ordered.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value")), batch_id)
+
+    return new_log_files(spark, log_folder, publish, checkpoint, max_files_per_trigger)
 
 
 LINES_SCHEMA = "line_id bigint, file_name string, line_no int, value string"

@@ -54,11 +54,6 @@ def write_closing_record(spark: SparkSession, folder: str, topic: str = DEFAULT_
     spark.createDataFrame(row.collect(), RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
 
 
-def write_closing_line(spark: SparkSession, folder: str) -> None:
-    """Append the closing line, as a one-line text file, to a folder of log files."""
-    spark.createDataFrame([(closing_line(),)], "value string").coalesce(1).write.mode("append").text(folder)
-
-
 def is_real(records: DataFrame) -> DataFrame:
     """Tag records that are not the closing record."""
     return records.withColumn("is_real", F.coalesce(F.col("partition") != F.lit(CLOSING_PARTITION), F.lit(True)))
