@@ -21,11 +21,9 @@ def _word(column: str) -> Column:
 
 
 LOGIN_FAILURE_ALERTS_SQL = """
-WITH fails AS (
-  SELECT DISTINCT user_id, coalesce(ip, '') AS ip, ts_s FROM login_attempts
+WITH runs AS (
+  SELECT user_id, ts_s, lag(ts_s, 4) OVER (PARTITION BY user_id ORDER BY ts_s) AS first_s FROM login_attempts
   WHERE lower(trim(event_type, ' ')) = 'fail' AND user_id IS NOT NULL AND ts_s IS NOT NULL
-), runs AS (
-  SELECT user_id, ts_s, lag(ts_s, 4) OVER (PARTITION BY user_id ORDER BY ts_s) AS first_s FROM fails
 )
 SELECT user_id, CAST(floor(ts_s / 3600.0) AS BIGINT) * 3600 AS hour_s, min(ts_s) AS first_alert_s, count(*) AS alert_count
 FROM runs WHERE ts_s - first_s < 600 GROUP BY ALL
@@ -35,19 +33,20 @@ FROM runs WHERE ts_s - first_s < 600 GROUP BY ALL
 def login_failure_alerts(attempts: DataFrame, failures: int = FAILURES, within_s: int = WITHIN_S) -> DataFrame:
     """Per user and UTC hour, the failed logins that were at least the ``failures``-th in less than ``within_s`` seconds.
 
-    Exact repeats of a row are one attempt.  Each failure is placed in its own
-    stretch of time and the next, so an account tried all week is split over
-    many tasks.
+    Every row is an attempt, however many fall in one second.  Failures are
+    counted by second first; each second is placed in its own stretch of time
+    and the next, so an account tried all week is split over many tasks.
     """
     fails = attempts.where((_word("event_type") == "fail") & F.col("user_id").isNotNull() & F.col("ts_s").isNotNull())
-    fails = fails.select("user_id", F.coalesce("ip", F.lit("")).alias("ip"), "ts_s").distinct()
+    seconds = fails.groupBy("user_id", "ts_s").agg(F.count(F.lit(1)).alias("n"))
     own = floor_div(F.col("ts_s"), within_s)
-    placed = fails.withColumn("own", own).withColumn("stretch", F.explode(F.array("own", F.col("own") + 1)))
-    by_time = Window.partitionBy("user_id", "stretch").orderBy("ts_s")
-    runs = placed.withColumn("first_s", F.lag("ts_s", failures - 1).over(by_time))
-    alerts = runs.where((F.col("stretch") == F.col("own")) & (F.col("ts_s") - F.col("first_s") < within_s))
+    placed = seconds.withColumn("own", own).withColumn("stretch", F.explode(F.array("own", F.col("own") + 1)))
+    recent = Window.partitionBy("user_id", "stretch").orderBy("ts_s").rangeBetween(1 - within_s, 0)
+    # Of a second's failures, those beyond the first failures - 1 of the whole run raise an alert.
+    alerting = F.least("n", F.sum("n").over(recent) - (failures - 1))
+    alerts = placed.withColumn("alerts", alerting).where((F.col("stretch") == F.col("own")) & (F.col("alerts") > 0))
     return alerts.groupBy("user_id", (floor_div(F.col("ts_s"), 3600) * F.lit(3600)).alias("hour_s")).agg(
-        F.min("ts_s").alias("first_alert_s"), F.count(F.lit(1)).alias("alert_count")
+        F.min("ts_s").alias("first_alert_s"), F.sum("alerts").alias("alert_count")
     )
 
 

@@ -44,7 +44,7 @@ CASES = [
     (P.run_repeated_log_lines, P.REPEATED_LOG_LINES_SQL),
     (P.run_user_sessions, P.USER_SESSIONS_SQL),
     (topic_stats.run_topic_offset_ranges, topic_stats.TOPIC_OFFSET_RANGES_SQL),
-    (traffic.run_network_flow_stats, traffic.NETWORK_FLOW_STATS_SQL),
+    (traffic.run_shop_traffic, traffic.SHOP_TRAFFIC_SQL),
 ]
 
 
