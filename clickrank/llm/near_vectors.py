@@ -8,10 +8,12 @@ must stay within the block's share of the distance in at least one block.
 Each block is searched by a range join on its first coordinate: the vectors
 fall into slabs as wide as the block's largest distance, and a slab meets only
 itself and the next.  Slabs are cut into tiles of bounded size, and a task
-compares two tiles.  Candidates are confirmed on whole vectors in double
-precision.  A link counts in the one block where its vectors are closest, so
-no pair has to be stored or de-duplicated: a task returns link counts and the
-few links that hold each group together.
+compares two tiles.  Tasks get the vectors as they are stored and turn only the
+block that they search; candidates are confirmed on the stored vectors in
+double precision, so that the rotation cannot move a pair across the limit.  A
+link counts in the one block where its vectors are closest, so no pair has to
+be stored or de-duplicated: a task returns link counts and the few links that
+hold each group together.
 
 Equal vectors are collapsed first and counted by their number.
 """
@@ -49,25 +51,29 @@ def _blocks(dims: int, cosine: float) -> list[tuple[int, int, float]]:
     return [(a, b, (2 - 2 * cosine) * (b - a) / dims) for a, b in zip(cuts[:-1], cuts[1:])]
 
 
-def _turned(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
-    """Rotated unit vectors and the slab of each of their blocks."""
+def _matrix(lists: pa.ChunkedArray | pa.Array, dims: int) -> np.ndarray:
+    """Vectors as rows of doubles, each divided by a power of two near its largest component."""
+    chunks = lists.chunks if isinstance(lists, pa.ChunkedArray) else [lists]
+    vectors = np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in chunks]).astype(float).reshape(-1, dims)
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
+
+
+def _slabs(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
+    """The slab of each block of each vector."""
     for batch in batches:
         sizes = pc.list_value_length(batch.column("vector")).to_numpy(zero_copy_only=False)
         for dims in np.unique(sizes):
             rows = batch.filter(pa.array(sizes == dims))
-            vectors = rows.column("vector").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, dims)
-            vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-            vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)) @ _rotation(int(dims))
-            slabs = np.stack([np.floor(vectors[:, a] / np.sqrt(room) / (1 + 1e-9)) for a, _, room in _blocks(int(dims), cosine)], axis=1)
+            blocks = _blocks(int(dims), cosine)
+            firsts = _unit(_matrix(rows.column("vector"), dims)) @ _rotation(int(dims))[:, [a for a, _, _ in blocks]]
+            slabs = np.floor(firsts / np.sqrt([room for _, _, room in blocks]) / (1 + 1e-9))
             yield pa.RecordBatch.from_arrays(
-                [
-                    rows.column("id"),
-                    rows.column("copies"),
-                    pa.array(np.full(len(vectors), dims), pa.int32()),
-                    _lists(vectors),
-                    _lists(slabs.astype(np.int32)),
-                ],
-                ["id", "copies", "dims", "vector", "slabs"],
+                [*(rows.column(c) for c in ("id", "copies", "vector")), pa.array(np.full(len(rows), dims), pa.int32()), _lists(slabs.astype(np.int32))],
+                ["id", "copies", "vector", "dims", "slabs"],
             )
 
 
@@ -80,11 +86,12 @@ def _compare(groups: Iterator[pa.Table], cosine: float) -> Iterator[pa.RecordBat
     for group in groups:
         dims, block, step = (group.column(c)[0].as_py() for c in ("dims", "block", "step"))
         ids, copies = group.column("id").combine_chunks(), group.column("copies").to_numpy()
-        vectors = np.concatenate([c.flatten().to_numpy() for c in group.column("vector").chunks]).reshape(-1, dims)
+        vectors = _matrix(group.column("vector"), dims)
+        unit, squares = _unit(vectors), (vectors * vectors).sum(axis=1)
         blocks = _blocks(dims, cosine)
         a, b, room = blocks[block]
         rooms = np.array([r for _, _, r in blocks])
-        part = vectors[:, a:b].astype(np.float32)
+        part = (unit @ _rotation(dims)[:, a:b]).astype(np.float32)
         half = (part * part).sum(axis=1) / 2
         crossing = step or group.column("left")[0] != group.column("right")[0]
         second = group.column("second").to_numpy(zero_copy_only=False)
@@ -99,9 +106,9 @@ def _compare(groups: Iterator[pa.Table], cosine: float) -> Iterator[pa.RecordBat
                 i, j = i[i < j], j[i < j]
             for cut in range(0, len(i), 1 << 16):
                 x, y = i[cut : cut + (1 << 16)], j[cut : cut + (1 << 16)]
-                linked = np.einsum("ij,ij->i", vectors[x], vectors[y]) >= cosine
+                linked = np.einsum("ij,ij->i", vectors[x], vectors[y]) / np.sqrt(squares[x] * squares[y]) >= cosine
                 x, y = x[linked], y[linked]
-                apart = np.add.reduceat((vectors[x] - vectors[y]) ** 2, [p for p, _, _ in blocks], axis=1) / rooms
+                apart = np.add.reduceat(((unit[x] - unit[y]) @ _rotation(dims)) ** 2, [p for p, _, _ in blocks], axis=1) / rooms
                 home = np.where(apart < 1e-12, 0, apart).argmin(axis=1) == block
                 x, y = x[home], y[home]
                 np.add.at(near, x, copies[y])
@@ -128,6 +135,8 @@ def linked_vectors(vectors: DataFrame, id: str = "vec_id", vector: str = "embedd
     """
     id_type = vectors.schema[id].dataType
     real = F.col("vector").cast("array<double>")
+    single = vectors.schema[vector].dataType == T.ArrayType(T.FloatType())
+    number, stored_as = (T.FloatType(), F.col("vector")) if single else (T.DoubleType(), real)
     usable = F.forall(real, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(real, lambda x: x != 0)
     rows = vectors.select(F.col(id).alias("id"), F.col(vector).alias("vector")).select(
         "id", "vector", *(F.when(usable, F.xxhash64(F.lit(k), real)).alias(f"hash{k}") for k in (0, 1))
@@ -136,17 +145,17 @@ def linked_vectors(vectors: DataFrame, id: str = "vec_id", vector: str = "embedd
     classes = (
         rows.where("hash0 is not null and id is not null")
         .groupBy(*same)
-        .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.min_by(real, "id").alias("vector"))
+        .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.min_by(stored_as, "id").alias("vector"))
     )
     classes = stored(classes, "vector-classes")
-    turned = T.StructType([
+    schema = T.StructType([
         T.StructField("id", id_type),
         T.StructField("copies", T.LongType()),
+        T.StructField("vector", T.ArrayType(number)),
         T.StructField("dims", T.IntegerType()),
-        T.StructField("vector", T.ArrayType(T.DoubleType())),
         T.StructField("slabs", T.ArrayType(T.IntegerType())),
     ])
-    turned = stored(classes.select("id", "copies", "vector").mapInArrow(lambda x: _turned(x, cosine), turned), "rotated-vectors")
+    turned = stored(classes.select("id", "copies", "vector").mapInArrow(lambda x: _slabs(x, cosine), schema), "vector-slabs")
 
     slab = ["dims", "block", "slab"]
     sizes = turned.select("dims", F.posexplode("slabs").alias("block", "slab")).groupBy(*slab).agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles"))

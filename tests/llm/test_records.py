@@ -35,6 +35,26 @@ def test_linked_vectors(spark, monkeypatch, tile):
     assert sorted(tuple(r) for r in got) == sorted(plain.linked_vectors([(i, v and [x and x / 1e150 if i == 158 else x for x in v]) for i, v in rows]))
 
 
+@pytest.mark.parametrize("number", ["float", "double"])
+def test_pairs_exactly_at_the_limit_are_linked(spark, number):
+    """19 / 20 is the cosine of (1, 0, ...) and (19, 6, 1, 1, 1, 0, ...), and of all their scaled and permuted forms."""
+    rnd = np.random.default_rng(4)
+    rows = []
+    for pair in range(60):
+        order, scale = rnd.permutation(64), float(2 ** (pair % 5) * (1 + pair % 7))
+        for k, start in enumerate(([1.0], [19.0, 6.0, 1.0, 1.0, 1.0])):
+            vector = np.zeros(64)
+            vector[order[: len(start)]] = start
+            rows.append((2 * pair + k, (vector * scale).tolist()))
+    table = spark.createDataFrame(rows, f"vec_id long, embedding array<{number}>")
+    got = {r.id: (r.n_links, r.component) for r in near_vectors.linked_vectors(table).collect()}
+    exact = np.array([v for _, v in rows])
+    dots, squares = exact @ exact.T, (exact * exact).sum(axis=1)
+    links = 400 * dots**2 >= 361 * squares[:, None] * squares  # whole numbers, so exact
+    assert {i: n for i, (n, _) in got.items()} == dict(enumerate((links.sum(axis=1) - 1).tolist()))
+    assert all(got[2 * p][1] == got[2 * p + 1][1] for p in range(60))
+
+
 def test_archives_hold_every_page_once(spark):
     page = "<p>" + "é" * 100
     rows = [(3, "http://a.test/x y", page), (1, None, page), (2, "http://b.test/", None), (5, "u", "short"), (4, "v", "short"), (7, "w", "\r\n\r\n" * 50 + "WARC/1.1"), (9, "same", page), (9, "same", page)]
