@@ -1,7 +1,8 @@
 """Write web pages as WARC archives, and read such archives back.
 
-Pages are range-partitioned and sorted by id, so the same pages give the same
-archives however the work is scheduled.  A partition writes gzip members, one
+Pages are range-partitioned and sorted by id.  The limits of the ranges are ids
+picked by their hash, so the same pages give the same archives however the work
+is scheduled.  A partition writes gzip members, one
 per record, and starts the next file once a file has reached its compressed
 size.  A file is written under a temporary name and renamed when it is whole;
 the manifest table, written last, lists the files that count.
@@ -18,6 +19,7 @@ import hashlib
 import posixpath
 import uuid
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -35,6 +37,7 @@ GZIP_LEVEL = 6
 DATE = "1970-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BATCH_BYTES = 8 << 20
+_PICKED = 30  # ids picked for each range
 
 _MANIFEST = "file string, records long, bytes long, sha256 string"
 _RECORD = "id string, url string, record_type string, refers_to string, payload_bytes long, payload_digest string, payload binary"
@@ -45,19 +48,19 @@ def _record(kind: str, name: str, fields: list[tuple[str, str]], block: bytes) -
     return b"WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in lines).encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
-def _page(id: str, url: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
+def _page(id: str | None, url: str | None, payload: bytes, digest: str, refers_to: str | None, date: str) -> bytes:
     """The response or revisit record of a page; its HTTP header keeps the full payload's length."""
     block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     fields = [("WARC-Date", date)]
     if url is not None:
         fields.append(("WARC-Target-URI", "".join(c if c > " " and c != "\x7f" else f"%{ord(c):02X}" for c in url)))
-    fields.append(("WARC-Payload-Digest", "sha256:" + hashlib.sha256(payload).hexdigest()))
+    fields.append(("WARC-Payload-Digest", f"sha256:{digest}"))
     if refers_to is None:
         block += payload
     else:
         fields += [("WARC-Profile", PROFILE), ("WARC-Refers-To", f"<urn:page:{refers_to}>")]
     fields += [("WARC-Block-Digest", "sha256:" + hashlib.sha256(block).hexdigest()), ("Content-Type", "application/http; msgtype=response")]
-    return _record("response" if refers_to is None else "revisit", f"urn:page:{id}", fields, block)
+    return _record("response" if refers_to is None else "revisit", f"urn:page:{'' if id is None else id}", fields, block)
 
 
 def _member(record: bytes) -> bytes:
@@ -96,16 +99,20 @@ class _Archive:
 
 
 def _write(batches: Iterator[pa.RecordBatch], folder: str, file_bytes: int, date: str) -> Iterator[pa.RecordBatch]:
-    part, done, archive, mark = TaskContext.get().partitionId(), [], None, (None, None)
+    part, done, archive, current, marks = TaskContext.get().partitionId(), [], None, None, {}
     for batch in batches:
-        for id, url, payload, refers_to in zip(*(batch.column(c) for c in ("id", "url", "payload", "refers_to"))):
+        for id, url, payload, digest, refers_to in zip(*(batch.column(c) for c in ("id", "url", "payload", "digest", "refers_to"))):
             id, refers_to = id.as_py(), refers_to.as_py()
-            if refers_to is not None:
-                mark = (id, refers_to)
+            if id != current:
+                current, marks = id, {}
+            if refers_to is not None:  # marks come before the pages of their id
+                marks[digest.as_py()] = refers_to
                 continue
             if archive is None:
                 archive = _Archive(folder, f"part-{part:05d}-{len(done):05d}.warc.gz", date)
-            archive.add(_page(id, url.as_py(), payload.as_py() or b"", mark[1] if mark[0] == id else None, date))
+            payload = payload.as_py() or b""
+            own = hashlib.sha256(payload).hexdigest()
+            archive.add(_page(id, url.as_py(), payload, own, marks.get(own), date))
             if archive.bytes >= file_bytes:
                 done.append(archive.close())
                 archive = None
@@ -115,6 +122,27 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, file_bytes: int, date
         yield pa.RecordBatch.from_pylist(done)
 
 
+def _location(folder: str) -> str:
+    """The folder as an address that the workers' file layer knows."""
+    if "://" in folder:
+        return folder.replace("s3a://", "s3://", 1)
+    return f"file://{folder}" if folder.startswith("/") else folder.replace("file:/", "file:///", 1)
+
+
+def _ranges(rows: DataFrame, partitions: int, count: int):
+    """A column function that gives each key the number of its range; null keys are in the first."""
+    every = max(1, count // (_PICKED * partitions))
+    picked = rows.select("key").where(F.pmod(F.xxhash64("key"), F.lit(every)) == 0).distinct().orderBy("key").collect()
+    keys = [r.key for r in picked if r.key is not None]
+    limits = rows.sparkSession.sparkContext.broadcast([keys[len(keys) * i // partitions] for i in range(1, partitions)] if keys else [])
+
+    @F.arrow_udf("int")
+    def number(key: pa.Array) -> pa.Array:
+        return pa.array([0 if k is None else bisect_right(limits.value, k) for k in key.to_pylist()], pa.int32())
+
+    return number
+
+
 def write_warc(
     pages: DataFrame,
     folder: str,
@@ -129,8 +157,10 @@ def write_warc(
 
     Of the pages with equal payloads of ``MIN_REVISIT_BYTES`` or more, the one
     with the smallest id holds the payload and the others refer to it.  A null
-    html is an empty payload; a null url is left out of the record.  Repeated
-    rows give repeated records.  An empty table gives an empty manifest.
+    html is an empty payload; a null url is left out of the record; pages with a
+    null id keep their payload and read back with a null id.  Repeated rows give
+    repeated records; rows that share an id each keep their own payload.  An
+    empty table gives an empty manifest.
     ``partitions`` defaults to the cluster's parallelism, or more for large
     inputs; set it to get the same files from clusters of other sizes.
     """
@@ -138,19 +168,20 @@ def write_warc(
     rows = pages.select(
         F.col(id).alias("key"), F.col(url).cast("string").alias("url"), F.coalesce(F.col(html).cast("string"), F.lit("")).cast("binary").alias("payload")
     )
+    size, count = rows.agg(F.coalesce(F.sum(F.octet_length("payload")), F.lit(0)), F.count(F.lit(1))).first()
     if partitions is None:
-        size = rows.agg(F.sum(F.octet_length("payload"))).first()[0] or 0
         partitions = max(2 * spark.sparkContext.defaultParallelism, -(-size // PARTITION_BYTES))
     digests = rows.where(F.octet_length("payload") >= MIN_REVISIT_BYTES).select("key", F.sha2("payload", 256).alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last")
-    marks = digests.join(firsts, "digest").where("key > first").select("key", F.col("first").cast("string").alias("refers_to")).distinct()
-    both = rows.withColumn("refers_to", F.lit(None).cast("string")).unionByName(marks, allowMissingColumns=True)
+    marks = digests.join(firsts, "digest").where("key > first").select("key", "digest", F.col("first").cast("string").alias("refers_to")).distinct()
+    both = rows.withColumns({"digest": F.lit(None).cast("string"), "refers_to": F.lit(None).cast("string")}).unionByName(marks, allowMissingColumns=True)
     placed = (
-        both.repartitionByRange(partitions, "key")
+        both.withColumn("range", _ranges(rows, partitions, count)("key"))
+        .repartitionById(partitions, "range")
         .sortWithinPartitions("key", F.col("refers_to").asc_nulls_last(), "url", F.crc32("payload"))
-        .select(F.col("key").cast("string").alias("id"), "url", "payload", "refers_to")
+        .select(F.col("key").cast("string").alias("id"), "url", "payload", "digest", "refers_to")
     )
-    where = folder if "://" in folder else f"file://{folder}" if folder.startswith("/") else folder.replace("file:/", "file:///", 1)
+    where = _location(folder)
     store, path = fs.FileSystem.from_uri(where)
     store.create_dir(posixpath.join(path, "_drafts"))
     placed.mapInArrow(lambda x: _write(x, where, file_bytes, date), _MANIFEST).write.parquet(f"{folder}/manifest")
@@ -183,7 +214,7 @@ def _records(path: str) -> Iterator[dict]:
             if whole and (len(payload) != size or hashlib.sha256(payload).hexdigest() != digest):
                 raise ValueError(f"{path}: the payload of {fields['WARC-Record-ID']} is damaged")
             yield {
-                "id": fields["WARC-Record-ID"][len("<urn:page:") : -1],
+                "id": fields["WARC-Record-ID"][len("<urn:page:") : -1] or None,
                 "url": fields.get("WARC-Target-URI"),
                 "record_type": fields["WARC-Type"],
                 "refers_to": fields["WARC-Refers-To"][len("<urn:page:") : -1] if "WARC-Refers-To" in fields else None,
@@ -216,7 +247,7 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
     fails the read.
     """
     files = spark.read.parquet(f"{folder}/manifest").select("file")
-    where = folder if "://" in folder else f"file://{folder}" if folder.startswith("/") else folder.replace("file:/", "file:///", 1)
+    where = _location(folder)
     return files.repartition(max(1, files.count())).mapInArrow(lambda x: _read(x, where, payloads), _RECORD)
 
 

@@ -55,6 +55,26 @@ def test_pairs_exactly_at_the_limit_are_linked(spark, number):
     assert all(got[2 * p][1] == got[2 * p + 1][1] for p in range(60))
 
 
+def test_pages_that_share_an_id_keep_their_payloads(spark):
+    first, second = "A" * 200, "B" * 200
+    rows = [(1, first), (2, first), (2, second), (3, second), (3, first), (None, first), (None, second)]
+    folder = new_run_dir(spark, "archives")
+    write_warc(spark.createDataFrame([(i, None, h, "x") for i, h in rows], "page_id long, url string, html string, digest string"), folder, partitions=3)
+    got = sorted(((r.id, r.refers_to, r.payload and bytes(r.payload).decode()[0]) for r in read_warc(spark, folder).collect()), key=str)
+    assert got == sorted([("1", None, "A"), ("2", "1", None), ("2", None, "B"), ("3", "2", None), ("3", "1", None), (None, None, "A"), (None, None, "B")], key=str)
+
+
+def test_equal_pages_give_equal_archives(spark, sf001):
+    pages = read_table(spark, sf001, "pages")
+    manifests = []
+    for parts in (1, 5):
+        folder = new_run_dir(spark, "archives")
+        manifests.append(sorted(map(tuple, write_warc(pages.repartition(parts), folder, partitions=4).collect())))
+    assert manifests[0] == manifests[1] and len(manifests[0]) == 4
+    counts = [records for _, records, _, _ in manifests[0]]
+    assert sum(counts) == pages.count() and max(counts) < 2 * min(counts)
+
+
 def test_archives_hold_every_page_once(spark):
     page = "<p>" + "é" * 100
     rows = [(3, "http://a.test/x y", page), (1, None, page), (2, "http://b.test/", None), (5, "u", "short"), (4, "v", "short"), (7, "w", "\r\n\r\n" * 50 + "WARC/1.1"), (9, "same", page), (9, "same", page)]
