@@ -6,8 +6,8 @@ mode):
 
 1. count views per (window, item);
 2. per (window, hash bucket of item), keep the bucket's top N as a sorted
-   array, and merge these arrays in fewer buckets in the same way;
-3. per window, merge the last arrays and keep the top N.
+   array;
+3. per window, merge the buckets' arrays and keep the top N.
 
 Every behaviour moves the watermark: rows are not filtered before the
 watermark (the optimizer would push such a filter below it).  Instead,
@@ -26,9 +26,10 @@ from clickrank.functions.report import report_text
 from clickrank.operators import ingest as ing
 from clickrank.streaming.runner import is_real
 
-# Items are ranked in so many groups, then in fewer, then all together, so that
-# no row of state holds a window's whole catalogue.
-DEFAULT_BUCKETS = (4096, 64)
+# Items are ranked in so many groups, then all together, so that no row of state
+# holds a window's whole catalogue.  Very large catalogues can be merged in
+# several steps, each of which costs one more stateful operator.
+DEFAULT_BUCKETS = (512,)
 
 # Stream event time runs on a scale of one millisecond per second, so that
 # times sent in milliseconds or microseconds by mistake still have a place in

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickrank.functions.behavior import matches
 from clickrank.functions.lines import EVENT_COLUMNS
 from clickrank.functions.windows import floor_div
 from clickrank.operators import ingest as ing
@@ -26,6 +25,7 @@ from clickrank.plans.results import window_day
 from clickrank.sources.tables import new_run_dir, write_and_read
 from clickrank.sources.topic import TopicSink, TopicSource
 from clickrank.streaming import hot_items as S
+from clickrank.streaming.sessions import keyed_state, sessions_stream
 from clickrank.streaming.runner import END_OF_INPUT_S, is_real, run_available, write_closing_record
 
 # The closing record has no place in outputs that list records.
@@ -136,8 +136,7 @@ def run_window_unique_visitors_stream(spark: SparkSession, data_dir: str, delay_
 
 # Hot items over a streaming view, in Spark SQL: views counted per sliding
 # window (non-views group under a null item so that they still move event
-# time), top lists of many item buckets, then of fewer, then the window's top
-# :n.  Event time runs on a scale of one millisecond per second.
+# time), top lists of item buckets, then the window's top :n.  Event time runs on a scale of one millisecond per second.
 HOT_ITEMS_STREAM_SQL = """
 WITH counts AS (
   SELECT window(event_time, '3600 milliseconds', '300 milliseconds') AS w,
@@ -145,15 +144,12 @@ WITH counts AS (
          count_if(behavior = :behavior AND is_real) AS view_count
   FROM IDENTIFIER(:events)
   GROUP BY 1, 2
-), small AS (
-  SELECT w, pmod(xxhash64(item_id), 4096) AS bucket,
-         slice(sort_array(collect_list(named_struct('neg_count', -view_count, 'item_id', item_id))), 1, :n) AS top
+), buckets AS (
+  SELECT w, slice(sort_array(collect_list(named_struct('neg_count', -view_count, 'item_id', item_id))), 1, :n) AS top
   FROM counts WHERE view_count > 0
-  GROUP BY 1, 2
-), large AS (
-  SELECT w, slice(sort_array(flatten(collect_list(top))), 1, :n) AS top FROM small GROUP BY w, pmod(bucket, 64)
+  GROUP BY w, pmod(xxhash64(item_id), 512)
 ), tops AS (
-  SELECT w, slice(sort_array(flatten(collect_list(top))), 1, :n) AS top FROM large GROUP BY w
+  SELECT w, slice(sort_array(flatten(collect_list(top))), 1, :n) AS top FROM buckets GROUP BY w
 )
 SELECT (unix_millis(w.end) - :shift) * 1000 AS window_end_ms, CAST(pos + 1 AS INT) AS item_rank,
        e.item_id AS item_id, CAST(-e.neg_count AS BIGINT) AS view_count
@@ -283,23 +279,15 @@ def item_view_counts_live_job(spark: SparkSession, source: TopicSource, delay_s:
 
 def run_user_sessions_stream(spark: SparkSession, data_dir: str, gap_s: int = 1800) -> DataFrame:
     """User sessions from the topic, each emitted once when event time passes its end plus the gap."""
-    r = TopicStreamRun(spark, "user_sessions_stream", topic_source(data_dir))
-    ev = r.events()
-    real = F.col("is_real")
-    # Windows that touch are merged, but events exactly a gap apart start a new session.
-    gap = f"{int(gap_s) * 1000 - 1} microseconds"
-    sessions = ev.groupBy("user_id", F.session_window("event_time", gap)).agg(
-        F.min(F.when(real, F.col("ts_s"))).alias("session_start_s"),
-        F.max(F.when(real, F.col("ts_s"))).alias("session_end_s"),
-        F.count_if(real).alias("event_count"),
-        F.count_if(real & matches(F.col("behavior"))).alias("view_count"),
-        F.size(F.collect_set(F.when(real, F.col("item_id")))).cast("long").alias("item_count"),
-    )
-    out = sessions.where(F.col("event_count") > 0).select(
-        "user_id", "session_start_s", "session_end_s", "event_count", "view_count", "item_count"
-    )
-    r.run(r.parquet_writer(out))
-    return r.result()
+    return user_sessions_stream_job(spark, topic_source(data_dir), gap_s).result()
+
+
+def user_sessions_stream_job(spark: SparkSession, source: TopicSource, gap_s: int = 1800, delay_s: int = 0,
+                             max_files_per_trigger: int | None = None) -> TopicStreamRun:
+    r = TopicStreamRun(spark, "user_sessions_stream", source, max_files_per_trigger)
+    with keyed_state(spark):
+        r.run(r.parquet_writer(sessions_stream(r.events(delay_s + gap_s), gap_s)))
+    return r
 
 
 def run_hot_items_stream_publish(spark: SparkSession, data_dir: str, topic: str = "hotitems-reports") -> DataFrame:

@@ -62,15 +62,27 @@ def test_session_gap_matches_the_batch_job(spark):
     folder = new_run_dir(spark, "topic")
     land(spark, folder, [f"{user},1,1,pv,{T + s}" for user, gap in ((1, 1799), (2, 1800), (3, 1801)) for s in (0, gap)])
     source = TopicSource(path=folder)
-    jobs_source, jobs.topic_source = jobs.topic_source, lambda _: source
-    try:
-        got = jobs.run_user_sessions_stream(spark, "")
-    finally:
-        jobs.topic_source = jobs_source
+    got = jobs.user_sessions_stream_job(spark, source).result()
     expected = sessions_summary(assign_sessions(ing.parse_records(source.read(spark)).select("user_id", "item_id", "behavior", "ts_s")))
     assert rows(got) == rows(expected.select(*got.columns)) and got.count() == 5
 
 
+def test_sessions_join_over_several_batches_when_late_events_bridge_them(spark):
+    folder = new_run_dir(spark, "topic")
+    batches = [
+        [(1, i, T + 10 * i) for i in range(40)] + [(2, 1, T)],
+        [(1, i, T + 3000 + i) for i in range(30, 60)] + [(2, 1, T + 1799), (2, 2, T + 3599)],
+        [(1, 99, T + 2000), (1, 3, T + 2000), (1, 5, T + 30_000)],  # joins both sessions of user 1
+    ]
+    for k, batch in enumerate(batches):
+        land(spark, folder, [f"{u},{i},1,pv,{t}" for u, i, t in batch], at=100 * k)
+    source = TopicSource(path=folder)
+    got = jobs.user_sessions_stream_job(spark, source, delay_s=40_000, max_files_per_trigger=1).result()
+    expected = sessions_summary(assign_sessions(ing.parse_records(source.read(spark)).select("user_id", "item_id", "behavior", "ts_s")))
+    assert rows(got) == rows(expected.select(*got.columns))
+    assert (1, T, T + 3059, 72, 72, 61) in rows(got)
+
+
 def test_live_counts_are_right_after_every_batch_and_rejects_are_set_aside_once(spark):
     folder = new_run_dir(spark, "topic")
     for k in range(3):
