@@ -115,7 +115,7 @@ def test_backfill_can_empty_a_day(spark):
     events = spark.createDataFrame([(1, 1, 1, "pv", T + 7200), (1, 1, 1, "pv", T + 4 * 86400)], EVENT_DDL)
     run = new_run_dir(spark, "backfill")
     results.write_results(hot_items(events), f"{run}/table")
-    results.backfill_range(spark, f"{run}/table", events.where(F.col("ts_s") > T + 86400), T * 1000, (T + 86400) * 1000, f"{run}/staging")
+    results.backfill_range(spark, f"{run}/table", events.where(F.col("ts_s") > T + 86400), T * 1000, (T + 86400) * 1000)
     left = results.read_results(spark, f"{run}/table")
     assert left.count() == 12 and left.where(F.col("window_end_ms") < (T + 86400) * 1000).count() == 0
 
