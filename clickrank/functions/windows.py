@@ -51,16 +51,19 @@ def pane_index(ts_s: Column, pane_s: int) -> Column:
     return floor_div(ts_s, pane_s)
 
 
-def window_starts_of_pane(q: Column, pane_s: int, size_s: int, slide_s: int) -> Column:
-    """Array of window start indexes k (start = k * slide) whose window holds pane q.
+def window_range_of_pane(q: Column, pane_s: int, size_s: int, slide_s: int) -> tuple[Column, Column]:
+    """First and last start index k (start = k * slide) of the windows that hold pane q.
 
     A pane ``[q*g, q*g + g)`` lies in window ``[k*slide, k*slide + size)`` when
     ``k*slide <= q*g`` and ``q*g + g <= k*slide + size``.
     """
     start = q * F.lit(pane_s)
-    k_max = floor_div(start, slide_s)
-    k_min = -floor_div(F.lit(size_s) - start - F.lit(pane_s), slide_s)
-    return F.sequence(k_min, k_max)
+    return -floor_div(F.lit(size_s) - start - F.lit(pane_s), slide_s), floor_div(start, slide_s)
+
+
+def window_starts_of_pane(q: Column, pane_s: int, size_s: int, slide_s: int) -> Column:
+    """Array of the start indexes of all windows that hold pane q."""
+    return F.sequence(*window_range_of_pane(q, pane_s, size_s, slide_s))
 
 
 def window_end_ms(k: Column, size_s: int, slide_s: int) -> Column:

@@ -18,7 +18,7 @@ adaptive coalescing would, leaves too few tasks for the expanded work.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickrank.functions.windows import (
@@ -28,6 +28,7 @@ from clickrank.functions.windows import (
     pane_index,
     pane_length,
     window_end_ms,
+    window_range_of_pane,
     window_starts_of_pane,
 )
 
@@ -100,16 +101,20 @@ def sliding_distinct_counts(
 ) -> DataFrame:
     """Distinct ``distinct_col`` values per (window_end_ms, keys).
 
-    Duplicates are dropped per pane first, so a value seen many times in a
-    pane is expanded into windows only once.
+    Values are reduced to one row per pane first.  A value's pane then counts
+    only for the windows that its previous pane did not reach, so no window
+    sees a value twice: values need not be told apart again, and runs of windows
+    are summed up before they are expanded.
     """
     check_window(size_s, slide_s)
     g = pane_length(size_s, slide_s)
-    panes = rows.select(
-        pane_index(F.col(ts_col), g).alias("pane"), *keys, distinct_col
-    ).distinct()
-    return (
-        expand_panes_to_windows(panes, size_s, slide_s, g)
-        .groupBy("window_end_ms", *keys)
-        .agg(F.count_distinct(distinct_col).alias(count_col))
-    )
+    panes = rows.select(pane_index(F.col(ts_col), g).alias("pane"), *keys, distinct_col).distinct()
+    before = F.lag("pane").over(Window.partitionBy(*keys, distinct_col).orderBy("pane"))
+    first, last = window_range_of_pane(F.col("pane"), g, size_s, slide_s)
+    _, reached = window_range_of_pane(before, g, size_s, slide_s)
+    runs = panes.select(*keys, distinct_col, F.greatest(first, reached + 1).alias("first"), last.alias("last")).where("first <= last")
+    runs = runs.groupBy(*keys, "first", "last").agg(F.count(distinct_col).alias("n"))
+    if keys:  # as in sum_panes
+        runs = runs.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    windows = runs.select(*keys, "n", F.explode(F.sequence("first", "last")).alias("k"))
+    return windows.groupBy(window_end_ms(F.col("k"), size_s, slide_s).alias("window_end_ms"), *keys).agg(F.sum("n").alias(count_col))
