@@ -35,6 +35,8 @@ CAPACITY = 2048
 END_ID = 0
 VOCABULARY = "word_bpe_49k.json"
 MAX_CACHED_WORDS = 1_000_000
+# Pieces of one length that are numbered together, about.
+PART_PIECES = 20_000
 _ENCODED = 2048
 
 _SPACE_BEFORE = np.isin(np.arange(256), [ord("."), ord(",")])
@@ -216,15 +218,21 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     ``pieces`` is read several times: pass a stored table with the columns of
     ``tokenize``.  Each piece keeps its ``ids``, if it has them.  Offsets in a
-    sequence run from 0 without gaps.
+    sequence run from 0 without gaps.  A piece of full length is a sequence of
+    its own; it stays where it is stored and gets a negative number.
     """
+    full = pieces.where(F.col("length") == capacity).withColumns({
+        "sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")
+    })
+    pieces = pieces.where(F.col("length") < capacity)
     counts = {r.length: r.n for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     runs = {length: np.array(own, np.int64) for length, own in plan(counts, capacity).items()}
-    ranked = numbered(pieces, ["length"], ["id", "piece", "ids_crc32"], "number").withColumns({
+    parts = max(64, -(-max(counts.values(), default=0) // PART_PIECES))
+    ranked = numbered(pieces, ["length"], ["id", "piece", "ids_crc32"], "number", parts).withColumns({
         "sequence_id": F.lit(None).cast("long"), "offset": F.lit(None).cast("long")
     })
     shared = pieces.sparkSession.sparkContext.broadcast(runs)
-    return ranked.mapInArrow(lambda x: _assign(x, shared.value), ranked.schema).drop("number")
+    return ranked.mapInArrow(lambda x: _assign(x, shared.value), ranked.schema).drop("number").unionByName(full)
 
 
 def sequences(packed: DataFrame) -> DataFrame:
