@@ -13,7 +13,10 @@
    both set sizes, rules out pairs that are far from similar.  The others are
    confirmed on their full shingle sets.  A pair already connected is not
    compared again: only the links that hold a group together leave the task.
-   Large clusters are cut into tiles, and each task compares two tiles.
+   Large clusters are cut into tiles, and each task compares two tiles.  At
+   first every tile meets one tile only, which connects most groups of near
+   copies; then classes outside a cluster's largest connected part meet all
+   others.
 
 At similarity 0.75 a pair misses all bands with probability 1e-6; pairs that
 meet through others in their cluster are compared as well.
@@ -24,8 +27,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,7 +122,7 @@ def _links(groups: Iterator[pa.Table], size: int, share: tuple[int, int]) -> Ite
         ends = np.cumsum(lengths)
         marks = np.stack([registers(s) for s in sets])
         distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
-        label = np.arange(len(sets))
+        label = pd.factorize(group.column("known").to_pandas())[0]
         seen = np.zeros(len(distinct), dtype=bool)
         a, b = [], []
         for i in range(len(sets) - 1):
@@ -142,6 +146,29 @@ def _links(groups: Iterator[pa.Table], size: int, share: tuple[int, int]) -> Ite
             yield a, b
 
 
+def _tiles(which: Column) -> Column:
+    """How many tiles the classes of a cluster need, of those that ``which`` tells."""
+    return F.ceil(F.greatest(F.count_if(which) / TILE_CLASSES, F.sum(F.when(which, F.col("n_shingles")).otherwise(0)) / TILE_SHINGLES)).cast("int")
+
+
+def _unmet(sized: DataFrame, linked: DataFrame) -> DataFrame:
+    """Place the classes of clusters that are not connected yet, so that all pairs which could connect them meet.
+
+    Two classes of the largest connected part need not meet; every other class
+    meets all of its cluster.
+    """
+    known = sized.join(linked.select("node", F.col("component").alias("known")), "node", "left").withColumn("known", F.coalesce("known", "node"))
+    parts = known.groupBy("component", "known").agg(F.count(F.lit(1)).alias("n"))
+    largest = parts.groupBy("component").agg(F.max(F.struct("n", "known"))["known"].alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
+    split = known.join(largest, "component").withColumn("rest", F.col("known") != F.col("main"))
+    counts = split.groupBy("component").agg(_tiles(F.col("rest")).alias("rest_tiles"), _tiles(~F.col("rest")).alias("main_tiles"))
+    own = F.when(F.col("rest"), F.pmod(F.xxhash64("node"), "rest_tiles")).otherwise(F.col("rest_tiles") + F.pmod(F.xxhash64("node"), "main_tiles"))
+    last = F.col("rest_tiles") + F.when(F.col("rest"), F.col("main_tiles")).otherwise(0) - 1
+    return split.join(counts, "component").select(
+        "component", "node", "known", own.cast("int").alias("tile"), F.sequence(F.lit(0), last.cast("int")).alias("others")
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     id: str = "doc_id",
@@ -174,25 +201,32 @@ def near_duplicates(
     shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     clusters = stored(components(keys.join(shared.select("key", "first"), "key").select("id", "first")), "clusters")
 
-    sized = clusters.join(classes.select(F.col("id").alias("node"), "n_shingles"), "node")
-    tiles = F.ceil(F.greatest(F.count(F.lit(1)) / TILE_CLASSES, F.sum("n_shingles") / TILE_SHINGLES)).cast("int")
-    placed = (
-        clusters.join(sized.groupBy("component").agg(tiles.alias("tiles")), "component")
-        .withColumn("tile", F.pmod(F.xxhash64("node"), "tiles").cast("int"))
-        .join(docs.where("id is not null"), F.col("node") == F.col("id"))
-        .select("component", "id", "tile", "text", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
-        .select("component", F.least("tile", "other").alias("left"), F.greatest("tile", "other").alias("right"), "id", "tile", "text")
-    )
+    sized = stored(clusters.join(classes.select(F.col("id").alias("node"), "n_shingles"), "node"), "clusters")
+    texts = docs.where("id is not null").select(F.col("id").alias("node"), "text")
     group = ["component", "left", "right"]
+    schema = T.StructType([T.StructField("a", id_type), T.StructField("b", id_type)])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b in _links(sorted_groups(batches, group), size, similarity):
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    schema = T.StructType([T.StructField("a", id_type), T.StructField("b", id_type)])
-    links = placed.repartition(*group).sortWithinPartitions(*group).mapInArrow(find, schema)
+    def links(placed: DataFrame) -> DataFrame:
+        """Compare the classes of each ``tile`` with those of its ``others``."""
+        pairs = placed.join(texts, "node").select(
+            "component", F.col("node").alias("id"), "known", "tile", "text", F.explode("others").alias("other")
+        ).withColumns({"left": F.least("tile", "other"), "right": F.greatest("tile", "other")}).drop("other")
+        return pairs.repartition(*group).sortWithinPartitions(*group).mapInArrow(find, schema)
+
+    tiles = sized.groupBy("component").agg(_tiles(F.lit(True)).alias("tiles"))
+    tile = F.pmod(F.xxhash64("node"), "tiles").cast("int")
+    others = F.when(F.col("tile") == 0, F.sequence(F.lit(0), F.col("tiles") - 1)).otherwise(F.array(F.lit(0)))
+    first = sized.join(tiles, "component").withColumns({"tile": tile, "known": F.col("node")}).withColumn("others", others)
+    linked = stored(components(links(first)), "linked")
+    unmet = stored(_unmet(sized.join(tiles.where("tiles > 1"), "component", "left_semi"), linked), "unmet")
+    if not unmet.isEmpty():
+        linked = components(linked.toDF("a", "b").unionByName(links(unmet)))
     grouped = (
-        classes.join(components(links), F.col("id") == F.col("node"), "left")
+        classes.join(linked, F.col("id") == F.col("node"), "left")
         .where("copies > 1 or component is not null")
         .select(*same, F.coalesce("component", "id").alias("component"))
     )
