@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickrank.llm.components import components
+from clickrank.operators.components import components
 from clickrank.llm.tables import positional, sorted_groups, stored
 from clickrank.llm.words import NON_SPACE, mix, text_buffer, text_slices, window_hashes, word_hashes, word_spans, words_by_text
 from clickrank.sources.tables import read_table
@@ -43,6 +43,8 @@ SIMILARITY = (3, 4)  # shared / all shingles, at least
 BANDS, ROWS = 36, 4
 BASE = 1.001
 TILE_CLASSES, TILE_SHINGLES = 1000, 2_000_000
+# Up to this many ids of 8 bytes are sent to every executor.
+BROADCAST_NODES = 1_000_000
 # Pairs whose registers are exp(16) times likelier at a lower similarity are not confirmed.
 LIKELIHOOD_GAP = 16.0
 
@@ -203,6 +205,9 @@ def near_duplicates(
 
     sized = stored(clusters.join(classes.select(F.col("id").alias("node"), "n_shingles"), "node"), "clusters")
     texts = docs.where("id is not null").select(F.col("id").alias("node"), "text")
+    if sized.count() <= BROADCAST_NODES:  # then texts outside all clusters need not travel
+        nodes = sized.select(F.xxhash64("node").alias("hash")).distinct()
+        texts = texts.join(F.broadcast(nodes), F.xxhash64("node") == F.col("hash"), "left_semi")
     group = ["component", "left", "right"]
     schema = T.StructType([T.StructField("a", id_type), T.StructField("b", id_type)])
 

@@ -55,9 +55,10 @@ def test_passages_are_cut_out_or_drop_the_document(spark):
     assert decontaminate(docs, items.limit(0), "spans").count() == 3 and decontaminate(docs.limit(0), items, "spans").count() == 0
 
 
-@pytest.mark.parametrize("tile", [1000, 4])
-def test_near_duplicates(spark, monkeypatch, tile):
+@pytest.mark.parametrize("tile,sent", [(1000, 1000), (4, 0)])
+def test_near_duplicates(spark, monkeypatch, tile, sent):
     monkeypatch.setattr(near_text, "TILE_CLASSES", tile)
+    monkeypatch.setattr(near_text, "BROADCAST_NODES", sent)
     # 9 of 12 shingles shared is exactly the limit, 9 of 13 is below it.
     words = [f"limit{i}" for i in range(40)]
     at_limit = [(900, " ".join(words[:16])), (901, " ".join(words[:13]).upper()), (910, " ".join(words[20:37])), (911, " ".join(words[20:33]))]
