@@ -15,6 +15,7 @@ from clickrank.functions.windows import (
     window_end_ms,
     window_starts_of_pane,
 )
+from clickrank.streaming.hot_items import usable_events
 
 
 def _window_ends(spark, ts_values, size, slide):
@@ -107,3 +108,11 @@ def test_utf8_decoding_replaces_each_bad_sequence_once(spark):
     df = spark.createDataFrame([(s,) for s in samples], "value binary")
     got = [r.s for r in df.select(decode_utf8(F.col("value")).alias("s")).collect()]
     assert got == [s.decode("utf-8", "replace") for s in samples]
+
+
+def test_a_record_is_split_once_however_many_fields_and_filters_use_it(spark):
+    # Made-up records: a view, one with a broken field and one without a value.
+    records = spark.createDataFrame([(bytearray(b"1,2,3,pv,4"),), (bytearray(b"1,x,3,pv,4"),), (None,)], "value binary")
+    events = usable_events(records)
+    assert [tuple(r)[1:] for r in events.collect()] == [(1, 2, 3, "pv", 4)]
+    assert events._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
