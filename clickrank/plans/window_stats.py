@@ -56,8 +56,8 @@ def run_window_item_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     The list is the result itself, so it holds all of a window's items.
     """
     counts = item_view_counts(read_table(spark, data_dir, BEHAVIOR_LOG))
-    key = F.struct((-F.col("view_count")).alias("c"), F.col("item_id").alias("i"))
-    return ordered_list(counts, ["window_end_ms"], ["item_id", "view_count"], key, "items")
+    order = {"view_count": "descending", "item_id": "ascending"}
+    return ordered_list(counts, ["window_end_ms"], ["item_id", "view_count"], order, "items")
 
 
 # Reference result of window_page_views in DuckDB SQL.

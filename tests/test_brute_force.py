@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickrank.functions.behavior import normalize_text
 from clickrank.operators import ingest as ing
+from clickrank.operators.ranking import ordered_list
 from clickrank.plans import hot_items as H
 from clickrank.plans import ingest as I
 from clickrank.plans import topic_stats as TS
@@ -270,3 +271,13 @@ def test_rising_items_gain_is_the_difference_of_window_counts(spark, odd):
     expected = {(w, k + 1, item, -ng) for w, lst in gains.items() for k, (ng, item) in enumerate(sorted(lst)[:5])}
     got = {tuple(r)[:4] for r in H.run_rising_items(spark, odd).collect()}
     assert got == expected
+
+
+def test_ordered_list_sorts_whole_groups_as_columns(spark):
+    # Made-up counts with many ties and an unknown item.
+    rows = [(w, i if i else None, (i * 7) % 5) for w in (10, 20, 30) for i in range(40)]
+    df = spark.createDataFrame(rows, "w bigint, item bigint, n bigint").repartition(5)
+    lists = ordered_list(df, ["w"], ["item", "n"], {"n": "descending", "item": "ascending"}, "items")
+    expected = {w: sorted(((i, n) for v, i, n in rows if v == w), key=lambda r: (-r[1], r[0] or 0)) for w in (10, 20, 30)}
+    assert {r.w: [tuple(e) for e in r.items] for r in lists.collect()} == expected
+    assert "collect_list" not in lists._jdf.queryExecution().optimizedPlan().toString()
