@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickrank.sources.log_files import read_log_lines
 from clickrank.sources.tables import new_run_dir
 from clickrank.sources.topic import TopicSink
-from clickrank.streaming.jobs import publish_log_files_stream
+from clickrank.streaming.jobs import new_log_files, publish_log_files_stream
 
 FILES = {
     "marked": b"\xef\xbb\xbf1,2\r\nx\n\n\tz",
@@ -62,3 +62,17 @@ def test_published_lines_keep_their_order_and_are_published_once(spark, tmp_path
     own = [lines_of(FILES[name]) for name in ("long", "marked", "long and marked")]
     assert sorted(published) == sorted(v for lines in own for v in lines)
     assert [v for v in published if v in set(own[0])] == own[0]
+
+
+def test_many_small_files_take_few_tasks_and_jobs(spark, tmp_path):
+    for i in range(70):
+        folder = tmp_path / "logs" / f"hour={i}"
+        folder.mkdir(parents=True)
+        (folder / "behavior.log").write_text(f"1,{i},3,pv,1709600000\n")  # made-up views
+    seen = []
+    q = new_log_files(spark, str(tmp_path / "logs"), lambda lines, batch_id: seen.extend(r.value for r in lines.collect()), str(tmp_path / "checkpoint"))
+    assert sorted(seen) == sorted(f"1,{i},3,pv,1709600000" for i in range(70))
+    status = spark.sparkContext.statusTracker()
+    jobs = [status.getJobInfo(j) for j in status.getJobIdsForGroup(str(q.runId))]
+    stages = [status.getStageInfo(s) for j in jobs for s in j.stageIds]
+    assert jobs and max(s.numTasks for s in stages if s) <= 4 * spark.sparkContext.defaultParallelism
