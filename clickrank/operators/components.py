@@ -15,21 +15,32 @@ from pyspark.sql import functions as F
 from clickrank.sources.tables import new_run_dir, write_and_read
 
 
-def _stored(links: DataFrame) -> DataFrame:
+# Rounds on few links would otherwise spend their time on starting tasks and writing tiny files.
+LINKS_PER_TASK = 200_000
+
+
+def _stored(links: DataFrame, count: int | None = None) -> DataFrame:
+    """``links`` written and read back; ``count`` says about how many there are, if that is known."""
+    if count is not None:
+        links = links.coalesce(max(links.sparkSession.sparkContext.defaultParallelism, count // LINKS_PER_TASK + 1))
     return write_and_read(links, new_run_dir(links.sparkSession, "links"))
 
 
-def _hang(links: DataFrame) -> DataFrame:
-    """Link every ``b`` of a node ``a`` to the smallest among them and ``a``."""
-    least = links.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
-    return links.join(least, "a")
+def _least(links: DataFrame) -> DataFrame:
+    """The smallest ``b`` of every node ``a``, as ``root``."""
+    return links.groupBy("a").agg(F.min("b").alias("root")).hint("merge")
+
+
+def _hang_larger(links: DataFrame) -> DataFrame:
+    """Link the larger neighbours of every node to the smallest neighbour it has, or to itself."""
+    least = _least(links).withColumnRenamed("a", "b")
+    return links.join(least, "b", "left").select("a", F.coalesce("root", "b").alias("b"))
 
 
-def _round(links: DataFrame) -> DataFrame:
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    large = _hang(both).where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
-    small = _hang(large)
-    return small.select("a", "root").union(small.select("b", "root")).toDF("a", "b").where("a > b").distinct()
+def _hang_smaller(links: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the smallest of them; no link is repeated before that."""
+    links = links.repartition("a").distinct()
+    return links.join(_least(links), "a").select(F.when(F.col("b") == F.col("root"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("root").alias("b"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -46,6 +57,7 @@ def components(links: DataFrame) -> DataFrame:
         state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if state == before or not state[0]:
             break
-        links, before = _stored(_round(links)), state
+        larger = _stored(_hang_larger(links), state[0])
+        links, before = _stored(_hang_smaller(larger), state[0]), state
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
