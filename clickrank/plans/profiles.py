@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickrank.functions.behavior import BUY, CART, FAV, PAGE_VIEW, is_match, matches
 from clickrank.functions.lines import EVENT_COLUMNS
 from clickrank.functions.windows import tumbling_start_s
+from clickrank.operators.counts import spread
 from clickrank.operators.sessions import DEFAULT_CHUNK_S, DEFAULT_GAP_S, assign_sessions
 from clickrank.sources.tables import BEHAVIOR_LINES, BEHAVIOR_LOG, read_table
 
@@ -178,7 +179,7 @@ FROM behavior_log GROUP BY ALL HAVING count(*) > 1
 def run_duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows repeated in all five columns, with their number of copies."""
     return (
-        _log(spark, data_dir).groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+        spread(_log(spark, data_dir), *EVENT_COLUMNS).groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
 
