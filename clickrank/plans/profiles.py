@@ -238,9 +238,10 @@ def run_view_bursts(spark: SparkSession, data_dir: str, threshold: int = BURST_T
     if isinstance(threshold, bool) or not isinstance(threshold, int) or threshold < 1:
         raise ValueError(f"threshold must be a positive integer, got {threshold!r}")
     views = _log(spark, data_dir).where(matches(F.col("behavior")))
-    per_item = views.groupBy(
-        "user_id", tumbling_start_s(F.col("ts_s"), 300).alias("pane_start_s"), "item_id"
-    ).agg(F.count(F.lit(1)).alias("n"))
+    placed = spread(
+        views.select("user_id", tumbling_start_s(F.col("ts_s"), 300).alias("pane_start_s"), "item_id"), "user_id", "pane_start_s"
+    )
+    per_item = placed.groupBy("user_id", "pane_start_s", "item_id").agg(F.count(F.lit(1)).alias("n"))
     return per_item.groupBy("user_id", "pane_start_s").agg(
         F.sum("n").cast("long").alias("view_count"), F.count(F.lit(1)).alias("item_count")
     ).where(F.col("view_count") >= threshold)

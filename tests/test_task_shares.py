@@ -1,6 +1,6 @@
 """Grouping almost unique rows is spread over all tasks that the session asks for."""
 
-from clickrank.plans.profiles import run_duplicate_events
+from clickrank.plans.profiles import run_duplicate_events, run_view_bursts
 
 
 def tasks(df) -> int:
@@ -13,3 +13,7 @@ def wanted(spark) -> int:
 
 def test_repeated_rows(spark, sf001):
     assert tasks(run_duplicate_events(spark, sf001)) == wanted(spark)
+
+
+def test_bursts_of_views(spark, sf001):
+    assert tasks(run_view_bursts(spark, sf001)) == wanted(spark)
