@@ -286,7 +286,8 @@ FROM s GROUP BY user_id, sid
 
 def sessions_summary(rows_with_sessions: DataFrame) -> DataFrame:
     """One row per (user, session) from rows tagged with ``session_start_s``."""
-    per_item = rows_with_sessions.groupBy("user_id", "session_start_s", "item_id").agg(
+    placed = spread(rows_with_sessions, "user_id", "session_start_s", "item_id")
+    per_item = placed.groupBy("user_id", "session_start_s", "item_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(matches(F.col("behavior"))).alias("v"),
         F.max("ts_s").alias("hi"),

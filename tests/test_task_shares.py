@@ -1,5 +1,6 @@
 """Grouping almost unique rows is spread over all tasks that the session asks for."""
 
+from clickrank.operators.sessions import assign_sessions
 from clickrank.plans.profiles import run_duplicate_events, run_view_bursts
 
 
@@ -17,3 +18,8 @@ def test_repeated_rows(spark, sf001):
 
 def test_bursts_of_views(spark, sf001):
     assert tasks(run_view_bursts(spark, sf001)) == wanted(spark)
+
+
+def test_rows_of_sessions(spark):
+    rows = spark.createDataFrame([(u, 100 * t) for u in range(20) for t in range(10)], "user_id long, ts_s long")
+    assert tasks(assign_sessions(rows)) == wanted(spark)
