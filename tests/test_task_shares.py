@@ -1,5 +1,6 @@
 """Grouping almost unique rows is spread over all tasks that the session asks for."""
 
+from clickrank.operators.counts import sum_panes
 from clickrank.operators.sessions import assign_sessions
 from clickrank.plans.profiles import run_duplicate_events, run_view_bursts
 
@@ -23,3 +24,21 @@ def test_bursts_of_views(spark, sf001):
 def test_rows_of_sessions(spark):
     rows = spark.createDataFrame([(u, 100 * t) for u in range(20) for t in range(10)], "user_id long, ts_s long")
     assert tasks(assign_sessions(rows)) == wanted(spark)
+
+
+def plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_window_sums_are_not_grouped_once_expanded(spark):
+    panes = spark.createDataFrame([(0, 1, 2), (1, 1, 3), (13, 1, 4), (5, None, 1)], "pane long, item_id long, n long")
+    counts = sum_panes(panes, ["item_id"])
+    assert "Aggregate" not in plan(counts)
+    expected = {}
+    for pane, item, n in [(0, 1, 2), (1, 1, 3), (13, 1, 4), (5, None, 1)]:
+        for i in range(1, 13):
+            end = (pane + i) * 300_000
+            expected[end, item] = expected.get((end, item), 0) + n
+    got = [tuple(r) for r in counts.collect()]
+    assert len(got) == len(expected)
+    assert {(end, item): n for end, item, n in got} == expected
