@@ -6,6 +6,7 @@ from clickrank.operators.sessions import assign_sessions
 from clickrank.plans.hot_items import item_view_counts
 from clickrank.plans.profiles import sessions_summary
 from clickrank.sources.tables import new_run_dir
+from clickrank.streaming.jobs import upsert_counts
 from clickrank.streaming.open_windows import OpenWindows
 from clickrank.streaming.sessions import OpenSessions
 
@@ -43,3 +44,14 @@ def test_sessions_of_a_repeated_batch_count_once(spark):
     got = spark.read.option("recursiveFileLookup", "true").parquet(f"{run}/sink")
     assert rows(got) == rows(sessions_summary(assign_sessions(events)).select(*got.columns))
     assert got.where(F.col("user_id") == 1).first().event_count == 3
+
+
+def test_an_upsert_sets_down_only_the_counts_that_stay(spark):
+    run = new_run_dir(spark, "upsert")
+    columns = "window_end_ms long, item_id long, view_count long"
+    day = 86_400_000
+    spark.createDataFrame([(1, 5, 1, 0), (1, 6, 2, 0), (day, 5, 3, 1)], f"{columns}, window_day long").write.partitionBy("window_day").parquet(f"{run}/table")
+    changes = spark.createDataFrame([(1, 5, 9), (2, 7, 1)], columns)
+    upsert_counts(spark, f"{run}/table", changes, f"{run}/staging")
+    assert rows(spark.read.parquet(f"{run}/staging")) == [(1, 6, 2, 0)]
+    assert rows(spark.read.parquet(f"{run}/table")) == [(1, 5, 9, 0), (1, 6, 2, 0), (2, 7, 1, 0), (day, 5, 3, 1)]
