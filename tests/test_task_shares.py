@@ -2,6 +2,7 @@
 
 from clickrank.operators.counts import sum_panes
 from clickrank.operators.sessions import assign_sessions
+from clickrank.plans.hot_items import run_hot_items_lenient
 from clickrank.plans.profiles import run_duplicate_events, run_view_bursts
 
 
@@ -42,3 +43,9 @@ def test_window_sums_are_not_grouped_once_expanded(spark):
     got = [tuple(r) for r in counts.collect()]
     assert len(got) == len(expected)
     assert {(end, item): n for end, item, n in got} == expected
+
+
+def test_spellings_of_views_are_grouped_after_they_are_placed(spark, sf001):
+    lenient = plan(run_hot_items_lenient(spark, sf001))
+    assert "RepartitionByExpression [pane" in lenient.split("Aggregate [pane")[-1]
+    assert "Join" not in lenient
