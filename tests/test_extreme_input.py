@@ -58,6 +58,17 @@ def test_item_buckets_do_not_change_the_ranking(spark):
     assert few == many and [e.item_id for e in few] == [6, 13, 20, 27, 34]
 
 
+def test_tasks_shuffle_only_their_top_items_of_a_window(spark):
+    counts = spark.range(0, 20_000, numPartitions=4).select(
+        (F.col("id") % 2).alias("window"), (10_000 - F.col("id")).alias("item_id"), (F.col("id") % 50).alias("view_count")
+    )
+    tops = S.top_arrays(counts, 5)
+    plan = tops._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "partial_collect_top_k" in plan
+    got = {r.window: [(-e.neg_count, e.item_id) for e in r.top] for r in tops.collect()}
+    assert got == {w: [(48 + w, 50 * i - 9_998 - w) for i in range(5)] for w in (0, 1)}
+
+
 def test_session_gap_matches_the_batch_job(spark):
     folder = new_run_dir(spark, "topic")
     land(spark, folder, [f"{user},1,1,pv,{T + s}" for user, gap in ((1, 1799), (2, 1800), (3, 1801)) for s in (0, gap)])
