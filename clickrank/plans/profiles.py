@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickrank.functions.behavior import BUY, CART, FAV, PAGE_VIEW, is_match, matches
@@ -285,19 +285,42 @@ FROM s GROUP BY user_id, sid
 
 
 def sessions_summary(rows_with_sessions: DataFrame) -> DataFrame:
-    """One row per (user, session) from rows tagged with ``session_start_s``."""
-    placed = spread(rows_with_sessions, "user_id", "session_start_s", "item_id")
+    """One row per (user, session) from the rows of :func:`assign_sessions`.
+
+    Sessions that lie in one chunk are summed up where their rows are.  Only the
+    others are placed anew, by item too, so that many tasks share a crawler's endless session.
+    """
+    inside = _summary_in_place(rows_with_sessions.where("not _crosses"))
+    placed = spread(rows_with_sessions.where("_crosses"), "user_id", "session_start_s", "item_id")
     per_item = placed.groupBy("user_id", "session_start_s", "item_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(matches(F.col("behavior"))).alias("v"),
         F.max("ts_s").alias("hi"),
     )
-    return per_item.groupBy("user_id", "session_start_s").agg(
+    crossing = per_item.groupBy("user_id", "session_start_s").agg(
         F.max("hi").alias("session_end_s"),
         F.sum("n").cast("long").alias("event_count"),
         F.sum("v").cast("long").alias("view_count"),
         F.count(F.lit(1)).alias("item_count"),
     )
+    return inside.unionByName(crossing)
+
+
+def _summary_in_place(rows: DataFrame) -> DataFrame:
+    """Sessions of one chunk each: running totals in the order of items, which are complete at a session's last row.
+
+    A sort spills where tables of sessions and items would have to be held.
+    """
+    by_item = Window.partitionBy("user_id", "_chunk", "session_start_s").orderBy("item_id")
+    so_far = by_item.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.select(
+        "user_id", "session_start_s",
+        F.max("ts_s").over(so_far).alias("session_end_s"),
+        F.count(F.lit(1)).over(so_far).alias("event_count"),
+        F.count_if(matches(F.col("behavior"))).over(so_far).alias("view_count"),
+        F.dense_rank().over(by_item).cast("long").alias("item_count"),
+        F.lead(F.lit(False), 1, True).over(by_item).alias("is_last"),
+    ).where("is_last").drop("is_last")
 
 
 def run_user_sessions(

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from clickrank.functions.behavior import normalize_text
 from clickrank.operators import ingest as ing
 from clickrank.operators.ranking import ordered_list
+from clickrank.operators.sessions import assign_sessions
 from clickrank.plans import hot_items as H
 from clickrank.plans import ingest as I
 from clickrank.plans import topic_stats as TS
 from clickrank.plans import window_stats as W
 from clickrank.plans.ingest import topic_source
+from clickrank.plans.profiles import sessions_summary
 from clickrank.sources.tables import read_table
 
 from .conftest import EVENT_DDL
@@ -281,3 +283,30 @@ def test_ordered_list_sorts_whole_groups_as_columns(spark):
     expected = {w: sorted(((i, n) for v, i, n in rows if v == w), key=lambda r: (-r[1], r[0] or 0)) for w in (10, 20, 30)}
     assert {r.w: [tuple(e) for e in r.items] for r in lists.collect()} == expected
     assert "collect_list" not in lists._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("gap_s, chunk_s", [(10, 40), (10, 25), (30, 7), (10, 10), (1, 40)])
+def test_sessions_within_and_across_chunks(spark, gap_s, chunk_s):
+    """Made-up events with repeats, equal and negative times, and missing users, items, behaviours and times."""
+    rng = random.Random(gap_s * 100 + chunk_s)
+    rows = [
+        (rng.choice([1, 2, 3, 4, None]), rng.choice([7, 8, 9, None]), rng.choice(["pv", "buy", None]), rng.choice([None, *range(-300, 600)]))
+        for _ in range(400)
+    ]
+    rows += rows[:40] + [(5, t % 3, "pv", t) for t in range(-90, 90)]
+    users = defaultdict(list)
+    for user, item, behavior, ts in rows:
+        if user is not None and ts is not None:
+            users[user].append((ts, item, behavior))
+    expected = []
+    for user, events in users.items():
+        events.sort(key=lambda e: e[0])
+        cuts = [0, *(i for i in range(1, len(events)) if events[i][0] - events[i - 1][0] >= gap_s), len(events)]
+        for a, b in zip(cuts, cuts[1:]):
+            part = events[a:b]
+            views, items = sum(e[2] == "pv" for e in part), {e[1] for e in part}
+            expected.append((user, part[0][0], part[-1][0], len(part), views, len(items)))
+    df = spark.createDataFrame(rows, "user_id long, item_id long, behavior string, ts_s long")
+    got = sessions_summary(assign_sessions(df, gap_s, chunk_s))
+    assert got.columns == ["user_id", "session_start_s", "session_end_s", "event_count", "view_count", "item_count"]
+    assert sorted(map(tuple, got.collect())) == sorted(expected)

@@ -3,7 +3,7 @@
 from clickrank.operators.counts import sum_panes
 from clickrank.operators.sessions import assign_sessions
 from clickrank.plans.hot_items import run_hot_items_lenient
-from clickrank.plans.profiles import run_duplicate_events, run_view_bursts
+from clickrank.plans.profiles import run_duplicate_events, run_view_bursts, sessions_summary
 
 
 def tasks(df) -> int:
@@ -27,6 +27,13 @@ def test_rows_of_sessions(spark):
     assert tasks(assign_sessions(rows)) == wanted(spark)
 
 
+def test_sessions_are_summed_up_where_their_rows_were_placed(spark):
+    rows = spark.createDataFrame([(1, 5, "pv", 100)], "user_id long, item_id long, behavior string, ts_s long")
+    summary = sessions_summary(assign_sessions(rows))._jdf.queryExecution().executedPlan().toString()
+    after_sessions_are_known = summary.split("Join")[0]
+    assert "Window" in after_sessions_are_known and "Exchange" not in after_sessions_are_known
+
+
 def plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
