hot_items_per_category: rank items in the task that expands their windows

Symptom: ranking the items of each category over 5.6 million log rows (0.06 GB) shuffled 342 MB.
Evidence: 265 MB of it were 24 million counts per window, category and item, sent to be ranked after they had been expanded from 3 million counts per 5 minutes.
Fix: the short counts are placed by category and block of two hours, so that a category's windows are complete in one task and are ranked there; twice as many tasks share this work. All items of a category in one block now lie in one task, which sorts them and can spill.
Effect: at 1 GB of input CPU 962 -> 596 s, shuffle 3.65 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 336 -> 436 MB; at 6 GB of input CPU 3390 -> 2389 s, shuffle 16.05 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 2.15 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 671 -> 738 MB; with hot keys, at 1 GB of input CPU 802 -> 586 s, shuffle 2.86 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 336 -> 436 MB.

@@ -12,6 +12,11 @@ span, so even the hottest key brings a bounded number of rows to its task.  The
 placement uses the session's shuffle partition count explicitly: pane counts
 are small next to the rows they expand into, and sizing the tasks by the pane
 bytes, as adaptive coalescing would, leaves too few tasks for the expanded work.
+
+Counts that are to be ranked within small groups can be placed by group and
+block of windows instead (``ranked_by``).  A group's windows are then complete
+in one task, and the expanded rows, many times more than the pane counts, are
+ranked where they arise.
 """
 
 from __future__ import annotations
@@ -23,6 +28,7 @@ from clickrank.functions.windows import (
     DEFAULT_SIZE_S,
     DEFAULT_SLIDE_S,
     check_window,
+    floor_div,
     pane_index,
     pane_length,
     window_end_ms,
@@ -31,14 +37,14 @@ from clickrank.functions.windows import (
 )
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Place rows by ``keys`` in as many tasks as the session has shuffle partitions.
+def spread(df: DataFrame, *keys: str, times: int = 1) -> DataFrame:
+    """Place rows by ``keys`` in as many tasks as the session has shuffle partitions, or ``times`` as many.
 
     Grouping almost unique rows before they are shuffled holds a whole input
     split in memory, and adaptive coalescing fills tasks by compressed size;
     placed like this, a task groups its share of the rows only.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df.repartition(times * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def pane_counts(
@@ -73,10 +79,15 @@ def sliding_counts(
     slide_s: int = DEFAULT_SLIDE_S,
     ts_col: str = "ts_s",
     count_col: str = "view_count",
+    ranked_by: list[str] | None = None,
 ) -> DataFrame:
-    """Rows per (window_end_ms, keys) over sliding windows, by pane pre-aggregation."""
+    """Rows per (window_end_ms, keys) over sliding windows, by pane pre-aggregation.
+
+    For ``ranked_by``, see :func:`sum_panes_of_keys`.
+    """
     check_window(size_s, slide_s)
-    return sum_panes(pane_counts(rows, keys, pane_length(size_s, slide_s), ts_col), keys, size_s, slide_s, count_col)
+    panes = pane_counts(rows, keys, pane_length(size_s, slide_s), ts_col)
+    return sum_panes(panes, keys, size_s, slide_s, count_col, ranked_by)
 
 
 def sum_panes(
@@ -85,10 +96,11 @@ def sum_panes(
     size_s: int = DEFAULT_SIZE_S,
     slide_s: int = DEFAULT_SLIDE_S,
     count_col: str = "view_count",
+    ranked_by: list[str] | None = None,
 ) -> DataFrame:
     """Counts per (window_end_ms, keys) from counts ``n`` per (pane, keys)."""
     if keys:
-        return sum_panes_of_keys(panes, keys, {count_col: "n"}, size_s, slide_s)
+        return sum_panes_of_keys(panes, keys, {count_col: "n"}, size_s, slide_s, ranked_by)
     windows = expand_panes_to_windows(panes, size_s, slide_s, pane_length(size_s, slide_s))
     return windows.groupBy("window_end_ms").agg(F.sum("n").cast("long").alias(count_col))
 
@@ -99,6 +111,7 @@ def sum_panes_of_keys(
     sums: dict[str, str],
     size_s: int = DEFAULT_SIZE_S,
     slide_s: int = DEFAULT_SLIDE_S,
+    ranked_by: list[str] | None = None,
 ) -> DataFrame:
     """Sums per (window_end_ms, keys) of columns per (pane, keys); ``sums`` maps new names to columns.
 
@@ -106,11 +119,25 @@ def sum_panes_of_keys(
     first window that holds the pane and leave them after the last, so running
     totals of these changes give each run of windows with equal sums, and only
     finished sums are expanded into windows.
+
+    With ``ranked_by``, some of the keys, rows are placed by these and by the
+    ``block`` of windows, a column added to the result: grouping by ``block``,
+    window and these keys then needs no shuffle.  A block has twice as many
+    windows as hold one moment: in longer ones fewer panes reach two blocks, in
+    shorter ones more tasks share the rows of a hot group.
     """
     first, last = window_range_of_pane(F.col("pane"), pane_length(size_s, slide_s), size_s, slide_s)
+    placed_by, times = keys, 1
+    if ranked_by is not None:
+        length = 2 * -(-size_s // slide_s)
+        panes = panes.select("*", F.explode(F.sequence(floor_div(first, length), floor_div(last, length))).alias("block"))
+        start = F.col("block") * F.lit(length)
+        first, last = F.greatest(first, start), F.least(last, start + F.lit(length - 1))
+        keys, placed_by = ["block", *keys], ["block", *ranked_by]
+        times = 2  # a task also sorts its expanded rows for the ranking
     joins = F.struct(first.alias("k"), *[F.col(c).cast("long").alias(name) for name, c in sums.items()])
     leaves = F.struct((last + 1).alias("k"), *[(-F.col(c).cast("long")).alias(name) for name, c in sums.items()])
-    changes = spread(panes, *keys).select(*keys, F.inline(F.array(joins, leaves)))
+    changes = spread(panes, *placed_by, times=times).select(*keys, F.inline(F.array(joins, leaves)))
     key = Window.partitionBy(*keys).orderBy("k")
     # Changes at the same window share one total, and the last of them starts the run.
     runs = changes.select(*keys, "k", F.lead("k").over(key).alias("next"), *[F.sum(name).over(key).alias(name) for name in sums])

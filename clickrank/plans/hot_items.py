@@ -384,9 +384,9 @@ SELECT * FROM ranked WHERE item_rank <= 5
 def run_hot_items_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top items of each category per sliding window; null categories form one group."""
     views = _views(read_table(spark, data_dir, BEHAVIOR_LOG)).select("category_id", "item_id", "ts_s")
-    counts = sliding_counts(views, ["category_id", "item_id"])
+    counts = sliding_counts(views, ["category_id", "item_id"], ranked_by=["category_id"])
     ranked = top_n(
-        counts, ["window_end_ms", "category_id"],
+        counts, ["block", "window_end_ms", "category_id"],
         [F.col("view_count").desc(), F.col("item_id").asc()], DEFAULT_N,
     )
     return ranked.select("window_end_ms", "category_id", "item_rank", "item_id", "view_count")
